@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 
 from shiftwatch.functions.rates import pct
 
-_ALL = Window.partitionBy()
-
-
 def with_share(buckets: DataFrame, count_col: str, share_col: str) -> DataFrame:
     """Add ``share_col = pct(count_col, sum of count_col)`` to a small aggregated frame."""
-    return buckets.withColumn(share_col, pct(F.col(count_col), F.sum(count_col).over(_ALL)))
+    return buckets.withColumn(share_col, pct(F.col(count_col), F.sum(count_col).over(Window.partitionBy())))
 
 
 def histogram(

@@ -118,7 +118,7 @@ def _health_aggregates() -> list[Column]:
         F.sum(O.INCIDENTS).alias("_problematic"),
         F.sum(value * rows).cast(MONEY).alias("_total_gsv"),
         F.sum(F.when(verified, value * rows)).cast(MONEY).alias("_completed_gsv"),
-        F.sum(value * F.col(O.CANCELS)).cast(MONEY).alias("_canceled_gsv"),
+        F.sum(F.when(F.col(O.CANCELS) > 0, value * F.col(O.CANCELS))).cast(MONEY).alias("_canceled_gsv"),
     ]
 
 
