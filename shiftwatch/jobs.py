@@ -19,10 +19,12 @@ from shiftwatch.plans import quality as PQ
 from shiftwatch.plans import shifts as PS
 from shiftwatch.plans import state as PT
 from shiftwatch.plans import workers as PW
-from shiftwatch.session import output_dir
+from shiftwatch.session import output_dir, stream_checkpoint
 from shiftwatch.sources import extract as X
-from shiftwatch.sources.logs import load_logs, read_table
+from shiftwatch.sources.logs import load_logs, read_table, table_path
 from shiftwatch.sources.tables import input_fingerprint, write_and_read, write_version
+from shiftwatch.streaming import reports as SR
+from shiftwatch.streaming import stateful as ST
 
 
 def _logs(spark: SparkSession, data_dir: str):
@@ -323,3 +325,77 @@ def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def booking_lead_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _logs(spark, data_dir)
     return PQ.booking_lead_time_audit(t.bookings, t.shifts)
+
+
+# Streaming: each job brings its stream up to date with everything present
+# under ``data_dir`` (an available-now trigger), then returns the published
+# result.  A stream's checkpoint and its published tables sit side by side
+# under the session's checkpoint directory, so they are kept or lost together;
+# a second run resumes where the first stopped and reads only new files.
+
+
+def _stream_locations(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    base = stream_checkpoint(spark, data_dir, name)
+    return f"{base}/checkpoint", f"{base}/output"
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def streaming_booking_lead_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    ckpt, out = _stream_locations(spark, data_dir, "booking_lead_histogram")
+    _run(SR.start_booking_lead_histogram(spark, table_path(data_dir, "booking_log"), ckpt, out))
+    return SR.read_booking_lead_histogram(spark, out)
+
+
+def streaming_cancel_severity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    ckpt, out = _stream_locations(spark, data_dir, "cancel_severity_mix")
+    _run(SR.start_cancel_severity_mix(spark, table_path(data_dir, "cancel_log"), ckpt, out))
+    return SR.read_cancel_severity_mix(spark, out)
+
+
+def streaming_daily_cancel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    ckpt, out = _stream_locations(spark, data_dir, "daily_cancel_counts")
+    _run(SR.start_daily_cancel_counts(spark, table_path(data_dir, "cancel_log"), ckpt, out))
+    return SR.read_daily_cancel_counts(spark, out)
+
+
+def streaming_worker_cancel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    ckpt, out = _stream_locations(spark, data_dir, "worker_cancel_counts")
+    _run(SR.start_worker_cancel_counts(spark, table_path(data_dir, "cancel_log"), ckpt, out))
+    return SR.read_worker_cancel_counts(spark, out)
+
+
+def streaming_facility_incident_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    ckpt, out = _stream_locations(spark, data_dir, "facility_incident_alerts")
+    _run(SR.start_facility_incident_alerts(spark, table_path(data_dir, "cancel_log"), ckpt, out))
+    return SR.read_facility_incident_alerts(spark, out)
+
+
+def streaming_shift_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    ckpt, out = _stream_locations(spark, data_dir, "shift_state")
+    _run(SR.start_shift_state(spark, table_path(data_dir, "shift_log"), ckpt, out))
+    return SR.read_shift_state(spark, out)
+
+
+def streaming_cancel_rate_by_booking_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    ckpt, out = _stream_locations(spark, data_dir, "cancel_rate_by_booking_lead")
+    _run(
+        ST.start_cancel_rate_by_booking_lead(
+            spark, table_path(data_dir, "booking_log"), table_path(data_dir, "cancel_log"), ckpt, out
+        )
+    )
+    return ST.read_cancel_rate_by_booking_lead(spark, out)
+
+
+def marketplace_health_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    ckpt, out = _stream_locations(spark, data_dir, "marketplace_health_monitor")
+    _run(
+        ST.start_marketplace_health_monitor(
+            spark, table_path(data_dir, "shift_log"), table_path(data_dir, "cancel_log"), ckpt, out
+        )
+    )
+    return ST.read_marketplace_health_monitor(spark, out)
