@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftwatch.plans import bookings as PB
 from shiftwatch.plans import cancels as PC
 from shiftwatch.plans import facilities as PF
+from shiftwatch.plans import models as PM
 from shiftwatch.plans import profiles as PP
 from shiftwatch.plans import quality as PQ
 from shiftwatch.plans import shifts as PS
@@ -22,7 +23,7 @@ from shiftwatch.plans import workers as PW
 from shiftwatch.session import output_dir, stream_checkpoint
 from shiftwatch.sources import extract as X
 from shiftwatch.sources.logs import load_logs, read_table, table_path
-from shiftwatch.sources.tables import input_fingerprint, write_and_read, write_version
+from shiftwatch.sources.tables import input_fingerprint, latest_path, read_latest, write_and_read, write_version
 from shiftwatch.streaming import reports as SR
 from shiftwatch.streaming import stateful as ST
 
@@ -399,3 +400,54 @@ def marketplace_health_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return ST.read_marketplace_health_monitor(spark, out)
+
+
+# Learned models.  The booking risk model is saved under the warehouse so the
+# scoring job can use it without the cancel log.
+
+
+def _model_dir(spark: SparkSession, data_dir: str) -> str:
+    return output_dir(spark, data_dir, "late_cancel_risk_model")
+
+
+def late_cancel_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the booking late-cancel risk model; return its terms and held-out metrics."""
+    t = _logs(spark, data_dir)
+    model, metrics = PM.fit_late_cancel_risk(t.bookings, t.cancels, t.shifts)
+    path = _model_dir(spark, data_dir)
+    model.write().overwrite().save(f"{path}/pipeline")
+    summary = PM.late_cancel_risk_summary(model, metrics, t.bookings, t.shifts)
+    return write_and_read(summary, f"{path}/summary")
+
+
+def late_cancel_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every booking with the saved risk model (fitting it first if none is saved)."""
+    from pyspark.ml import PipelineModel
+
+    path = _model_dir(spark, data_dir)
+    if latest_path(spark, f"{path}/summary") is None:
+        late_cancel_risk_model(spark, data_dir)
+    model = PipelineModel.load(f"{path}/pipeline")
+    base_rate = read_latest(spark, f"{path}/summary").select("base_rate").limit(1).scalar()
+    return PM.score_bookings(model, read_table(spark, data_dir, "booking_log"), read_table(spark, data_dir, "shift_log"), base_rate)
+
+
+def facility_churn_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _logs(spark, data_dir)
+    return PM.facility_churn_risk(t.shifts, t.cancels)
+
+
+def worker_reliability_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _logs(spark, data_dir)
+    return PM.worker_reliability_segments(t.bookings, t.cancels)
+
+
+def run_reliability_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the logs, then write every report as one committed snapshot; return its manifest."""
+    import time
+    import uuid
+
+    from shiftwatch.plans.snapshot import write_snapshot
+
+    stamp = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    return write_snapshot(spark, _logs(spark, data_dir), output_dir(spark, data_dir, "reliability_reports"), stamp)
