@@ -1,153 +1,49 @@
-"""Join-shaped summaries maintained incrementally with per-key state.
+"""Join-shaped summaries maintained incrementally with stream-to-stream joins.
 
 The flagship lead-time rates pair every booking with every cancel of the same
 shift and worker, and the health summary pairs every shift row with every
-cancel of the shift.  Either side may arrive first, or much later.  A stream
-to stream join would have to keep every raw row; instead each key keeps a
-handful of counts in Spark's state store (``applyInPandasWithState``, one
-call per changed key per batch) and emits how its contribution to the summary
-changed.  The batch sink adds those deltas to the previous snapshot, keyed by
-batch id, so a replayed batch rewrites the same snapshot.
-
-Rows with a NULL key never pair.  They are spread over ``NULL_KEY_SALTS``
-stateless groups so that a burst of them does not land in one task.
+cancel of the shift; either side may arrive first, or much later.  A row
+paired with ``c`` cancels stands for ``max(c, 1)`` rows, which splits into
+three terms that each grow only by appending:
+
+    max(c, 1) = 1 (the row itself) + c (its pairs) - [c >= 1] (it is matched)
+
+* the row itself: every row, counted once when it arrives;
+* its pairs: a stream-to-stream inner join with the cancels, which emits
+  every pair exactly once, in the batch where the later side arrives;
+* matched: an inner join with the first cancel of each key
+  (``dropDuplicates``), which emits every row with at least one cancel once.
+
+Distinct counts work the same way with ``dropDuplicates``.  The three streams
+are unioned into signed per-bucket deltas, all in the JVM, and the batch sink
+adds them to the previous snapshot, keyed by batch id, so a replayed batch
+rewrites the same snapshot.  Join and dedup state is kept per key without a
+watermark, since a cancel may follow its booking by any amount of time.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shiftwatch.functions import buckets as B
 from shiftwatch.functions.flags import is_incident, is_late, is_ncns, is_true
-from shiftwatch.functions.rates import money, pct
+from shiftwatch.functions.rates import MONEY, money, pct
+from shiftwatch.operators.outcomes import keys_present
 from shiftwatch.streaming import sinks
 from shiftwatch.streaming.sources import read_log_stream
 
-# The per-key functions below run in Python workers; ship them (and the
-# module constants they use) by value so executors need not have this package
-# installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-NULL_KEY_SALTS = 64
-PAIR_KEYS = ("shift_id", "worker_id")
+PAIR_KEYS = ["shift_id", "worker_id"]
 LEAD_BANDS = B.BOOKING_LEAD
-N_BUCKETS = len(LEAD_BANDS.labels)
 
 
-def _bucket_index(c) -> F.Column:
+def _bucket_index(c: str) -> Column:
     expr = None
     for i, (bound, _) in enumerate(LEAD_BANDS.rules):
         cond = F.col(c) < F.lit(bound)
         expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr.otherwise(F.lit(N_BUCKETS - 1))
-
-
-def _salt(*cols: str) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(NULL_KEY_SALTS)).cast("int")
-
-
-# Cancellation rates by booking lead time
-
-_PAIR_EVENT = T.StructType(
-    [
-        T.StructField("shift_id", T.StringType()),
-        T.StructField("worker_id", T.StringType()),
-        T.StructField("salt", T.IntegerType()),
-        T.StructField("kind", T.IntegerType()),
-        T.StructField("bucket", T.IntegerType()),
-        T.StructField("ncns", T.IntegerType()),
-        T.StructField("late", T.IntegerType()),
-    ]
-)
-_PAIR_STATE = T.StructType(
-    [T.StructField(f"n{i}", T.LongType()) for i in range(N_BUCKETS)]
-    + [T.StructField(n, T.LongType()) for n in ("cancels", "ncns", "late")]
-)
-_PAIR_DELTA = T.StructType(
-    [
-        T.StructField("bucket", T.IntegerType()),
-        T.StructField("total_bookings", T.LongType()),
-        T.StructField("total_cancels", T.LongType()),
-        T.StructField("ncns_count", T.LongType()),
-        T.StructField("late_cancels", T.LongType()),
-    ]
-)
-
-
-def _pair_contribution(n: np.ndarray, c: int, ncns: int, late: int) -> np.ndarray:
-    """Per bucket: rows, cancels, no-shows and lates of ``n`` bookings paired with a key's cancels."""
-    return np.stack([n * max(c, 1), n * c, n * ncns, n * late], axis=1)
-
-
-def _pair_deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    salt = key[2]
-    n = np.zeros(N_BUCKETS, dtype=np.int64)
-    c = ncns = late = 0
-    for pdf in batches:
-        booked = pdf[pdf["kind"] == 0]
-        n += np.bincount(booked["bucket"].to_numpy(dtype=np.int64), minlength=N_BUCKETS)
-        cancelled = pdf[pdf["kind"] == 1]
-        c += len(cancelled)
-        ncns += int(cancelled["ncns"].sum())
-        late += int(cancelled["late"].sum())
-    if salt >= 0:
-        delta = _pair_contribution(n, 0, 0, 0)
-    else:
-        old = state.get if state.exists else (0,) * (N_BUCKETS + 3)
-        n_old = np.array(old[:N_BUCKETS], dtype=np.int64)
-        c_old, ncns_old, late_old = (int(v) for v in old[N_BUCKETS:])
-        n_new = n_old + n
-        new = (c_old + c, ncns_old + ncns, late_old + late)
-        state.update(tuple(int(v) for v in n_new) + new)
-        delta = _pair_contribution(n_new, *new) - _pair_contribution(n_old, c_old, ncns_old, late_old)
-    changed = np.flatnonzero(np.abs(delta).sum(axis=1))
-    if len(changed):
-        yield pd.DataFrame(
-            {
-                "bucket": changed.astype(np.int32),
-                "total_bookings": delta[changed, 0],
-                "total_cancels": delta[changed, 1],
-                "ncns_count": delta[changed, 2],
-                "late_cancels": delta[changed, 3],
-            }
-        )
-
-
-def _pair_events(spark: SparkSession, bookings_path: str, cancels_path: str, max_files: int | None) -> DataFrame:
-    keyed = F.col("shift_id").isNotNull() & F.col("worker_id").isNotNull()
-    bookings = read_log_stream(spark, bookings_path, "booking_log", max_files).select(
-        "shift_id",
-        "worker_id",
-        F.when(keyed, F.lit(-1)).otherwise(_salt("action_id", "created_at", "lead_time")).alias("salt"),
-        F.lit(0).alias("kind"),
-        _bucket_index("lead_time").alias("bucket"),
-        F.lit(0).alias("ncns"),
-        F.lit(0).alias("late"),
-    )
-    cancels = (
-        read_log_stream(spark, cancels_path, "cancel_log", max_files)
-        .where(keyed)
-        .select(
-            "shift_id",
-            "worker_id",
-            F.lit(-1).alias("salt"),
-            F.lit(1).alias("kind"),
-            F.lit(0).alias("bucket"),
-            is_ncns().cast("int").alias("ncns"),
-            is_late().cast("int").alias("late"),
-        )
-    )
-    return bookings.unionByName(cancels)
+    return expr.otherwise(F.lit(len(LEAD_BANDS.rules)))
 
 
 def _totals_path(output: str) -> str:
@@ -158,38 +54,76 @@ def _summary_path(output: str) -> str:
     return f"{output.rstrip('/')}/summary"
 
 
-def _add_to_snapshot(spark, path: str, batch_id: int, delta: DataFrame, keys: list[str]) -> DataFrame:
+def _add_to_snapshot(spark: SparkSession, path: str, batch_id: int, delta: DataFrame, keys: list[str]) -> DataFrame:
     """Previous snapshot plus this batch's deltas, written as the snapshot of ``batch_id``."""
     prev = sinks.previous_snapshot(spark, path, batch_id)
     combined = delta if prev is None else prev.unionByName(delta)
     measures = [c for c in delta.columns if c not in keys]
-    if keys:
-        summed = combined.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
-    else:
-        summed = combined.agg(*[F.sum(c).alias(c) for c in measures])
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast(delta.schema[c].dataType).alias(c) for c in measures]
+    summed = combined.groupBy(*keys).agg(*sums) if keys else combined.agg(*sums)
     sinks.write_batch(summed.coalesce(1), path, batch_id)
     return spark.read.parquet(sinks.batch_dir(path, batch_id))
 
 
+def _start(frame: DataFrame, handler, checkpoint: str, name: str, available_now: bool, interval: str) -> StreamingQuery:
+    writer = (
+        frame.writeStream.outputMode("append")
+        .foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+        .queryName(name)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
+
+
+# Cancellation rates by booking lead time
+
+_PAIR_MEASURES = ("bookings", "pairs", "ncns", "late", "matched")
+
+
+def _signed(bucket: Column, **values) -> list[Column]:
+    return [bucket.alias("bucket")] + [
+        (values.get(m, F.lit(0))).cast("long").alias(m) for m in _PAIR_MEASURES
+    ]
+
+
+def pair_deltas(bookings: DataFrame, cancels: DataFrame) -> DataFrame:
+    """Signed per-bucket deltas of bookings, pairs and matched bookings (works on streams and tables)."""
+    bookings = bookings.select(*PAIR_KEYS, _bucket_index("lead_time").alias("_bucket"))
+    keyed = bookings.where(keys_present(PAIR_KEYS))
+    cancels = cancels.where(keys_present(PAIR_KEYS)).select(
+        *PAIR_KEYS, is_ncns().cast("long").alias("_ncns"), is_late().cast("long").alias("_late")
+    )
+    first_cancel = cancels.dropDuplicates(PAIR_KEYS).select(*PAIR_KEYS)
+    one = F.lit(1)
+    own = bookings.select(*_signed(F.col("_bucket"), bookings=one))
+    pairs = keyed.join(cancels, PAIR_KEYS).select(
+        *_signed(F.col("_bucket"), pairs=one, ncns=F.col("_ncns"), late=F.col("_late"))
+    )
+    matched = keyed.join(first_cancel, PAIR_KEYS).select(*_signed(F.col("_bucket"), matched=one))
+    return own.unionByName(pairs).unionByName(matched)
+
+
 def publish_lead_time_rates(totals: DataFrame) -> DataFrame:
     """The report's rows from per-bucket totals."""
     label = None
     for i, text in enumerate(LEAD_BANDS.labels):
         cond = F.col("bucket") == F.lit(i)
         label = F.when(cond, F.lit(text)) if label is None else label.when(cond, F.lit(text))
-    total = F.col("total_bookings")
+    rows = F.col("bookings") + F.col("pairs") - F.col("matched")
     return (
-        totals.where(total > 0)
+        totals.withColumn("total_bookings", rows)
+        .where(F.col("total_bookings") > 0)
         .orderBy("bucket")
         .select(
             label.alias("booking_lead_time_bucket"),
             "total_bookings",
-            "total_cancels",
-            pct("total_cancels", total).alias("cancel_rate"),
-            "ncns_count",
-            pct("ncns_count", total).alias("ncns_rate"),
-            "late_cancels",
-            pct("late_cancels", total).alias("late_cancel_rate"),
+            F.col("pairs").alias("total_cancels"),
+            pct("pairs", "total_bookings").alias("cancel_rate"),
+            F.col("ncns").alias("ncns_count"),
+            pct("ncns", "total_bookings").alias("ncns_rate"),
+            F.col("late").alias("late_cancels"),
+            pct("late", "total_bookings").alias("late_cancel_rate"),
         )
     )
 
@@ -198,27 +132,17 @@ def start_cancel_rate_by_booking_lead(
     spark: SparkSession, bookings_path: str, cancels_path: str, checkpoint: str, output: str,
     max_files: int | None = None, available_now: bool = True, interval: str = "1 minute",
 ) -> StreamingQuery:
-    deltas = (
-        _pair_events(spark, bookings_path, cancels_path, max_files)
-        .groupBy("shift_id", "worker_id", "salt")
-        .applyInPandasWithState(_pair_deltas, _PAIR_DELTA, _PAIR_STATE, "append", GroupStateTimeout.NoTimeout)
+    deltas = pair_deltas(
+        read_log_stream(spark, bookings_path, "booking_log", max_files),
+        read_log_stream(spark, cancels_path, "cancel_log", max_files),
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        per_bucket = batch.groupBy("bucket").agg(
-            *[F.sum(c).alias(c) for c in ("total_bookings", "total_cancels", "ncns_count", "late_cancels")]
-        )
+        per_bucket = batch.groupBy("bucket").agg(*[F.sum(m).alias(m) for m in _PAIR_MEASURES])
         totals = _add_to_snapshot(batch.sparkSession, _totals_path(output), batch_id, per_bucket, ["bucket"])
         sinks.write_batch(publish_lead_time_rates(totals).coalesce(1), _summary_path(output), batch_id)
 
-    writer = (
-        deltas.writeStream.outputMode("append")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .queryName("cancel_rate_by_booking_lead")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    return _start(deltas, publish, checkpoint, "cancel_rate_by_booking_lead", available_now, interval)
 
 
 def read_cancel_rate_by_booking_lead(spark: SparkSession, output: str) -> DataFrame:
@@ -228,139 +152,85 @@ def read_cancel_rate_by_booking_lead(spark: SparkSession, output: str) -> DataFr
 
 # Marketplace health
 
-_SHIFT_EVENT = T.StructType(
-    [
-        T.StructField("shift_id", T.StringType()),
-        T.StructField("salt", T.IntegerType()),
-        T.StructField("kind", T.IntegerType()),
-        T.StructField("assigned", T.IntegerType()),
-        T.StructField("verified", T.IntegerType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("ncns", T.IntegerType()),
-        T.StructField("late", T.IntegerType()),
-        T.StructField("incident", T.IntegerType()),
-    ]
+_COUNTS = (
+    "rows_paired", "shifts_assigned", "shifts_completed", "total_valued", "completed_valued",
+    "canceled_valued", "ncns_count", "late_cancels", "problematic", "total_shifts_posted", "shifts_canceled",
 )
-# Per shift: rows, assigned rows, verified rows, value total and valued rows (all and verified), then cancels.
-_SHIFT_STATE_FIELDS = ("rows", "assigned", "verified", "value", "valued", "vvalue", "vvalued", "cancels", "ncns", "late", "incidents")
-_SHIFT_STATE = T.StructType(
-    [T.StructField(n, T.DoubleType() if n in ("value", "vvalue") else T.LongType()) for n in _SHIFT_STATE_FIELDS]
-)
-_HEALTH_MEASURES = (
-    "rows_paired", "total_shifts_posted", "shifts_assigned", "shifts_completed", "shifts_canceled",
-    "ncns_count", "late_cancels", "problematic", "total_gsv", "total_valued", "completed_gsv",
-    "completed_valued", "canceled_gsv", "canceled_valued",
-)
-_HEALTH_DELTA = T.StructType(
-    [T.StructField(n, T.DoubleType() if n.endswith("_gsv") else T.LongType()) for n in _HEALTH_MEASURES]
-)
-
-
-def _health_contribution(s: dict, keyed: bool) -> np.ndarray:
-    c = s["cancels"]
-    m = max(c, 1)
-    paired = 1 if (s["rows"] > 0 and c > 0) else 0
-    return np.array(
-        [
-            s["rows"] * m,
-            1 if (keyed and s["rows"] > 0) else 0,
-            s["assigned"] * m,
-            s["verified"] * m,
-            paired,
-            s["rows"] * s["ncns"],
-            s["rows"] * s["late"],
-            s["rows"] * s["incidents"],
-            s["value"] * m,
-            s["valued"] * m,
-            s["vvalue"] * m,
-            s["vvalued"] * m,
-            s["value"] * c,
-            s["valued"] * c,
-        ],
-        dtype=object,
-    )
+_MONEY = ("total_gsv", "completed_gsv", "canceled_gsv")
 
 
-def _shift_deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    salt = key[1]
-    add = dict.fromkeys(_SHIFT_STATE_FIELDS, 0)
-    add["value"] = add["vvalue"] = 0.0
-    for pdf in batches:
-        rows = pdf[pdf["kind"] == 0]
-        values = rows["value"]
-        verified = rows["verified"] == 1
-        add["rows"] += len(rows)
-        add["assigned"] += int(rows["assigned"].sum())
-        add["verified"] += int(verified.sum())
-        add["value"] += float(values.sum(skipna=True))
-        add["valued"] += int(values.notna().sum())
-        add["vvalue"] += float(values[verified].sum(skipna=True))
-        add["vvalued"] += int(values[verified].notna().sum())
-        events = pdf[pdf["kind"] == 1]
-        add["cancels"] += len(events)
-        add["ncns"] += int(events["ncns"].sum())
-        add["late"] += int(events["late"].sum())
-        add["incidents"] += int(events["incident"].sum())
-    if salt >= 0:
-        delta = _health_contribution(add, keyed=False)
-    else:
-        old = dict(zip(_SHIFT_STATE_FIELDS, state.get)) if state.exists else dict.fromkeys(_SHIFT_STATE_FIELDS, 0)
-        new = {k: old[k] + add[k] for k in _SHIFT_STATE_FIELDS}
-        state.update(tuple(float(new[k]) if k in ("value", "vvalue") else int(new[k]) for k in _SHIFT_STATE_FIELDS))
-        delta = _health_contribution(new, True) - _health_contribution(old, True)
-    if any(v != 0 for v in delta):
-        yield pd.DataFrame(
-            {n: [float(v) if n.endswith("_gsv") else int(v)] for n, v in zip(_HEALTH_MEASURES, delta)}
-        )
+def _health(**values) -> list[Column]:
+    return [values.get(m, F.lit(0)).cast("long").alias(m) for m in _COUNTS] + [
+        values.get(m, F.lit(0)).cast(MONEY).alias(m) for m in _MONEY
+    ]
 
 
-def _shift_events(spark: SparkSession, shifts_path: str, cancels_path: str, max_files: int | None) -> DataFrame:
-    keyed = F.col("shift_id").isNotNull()
-    rows = read_log_stream(spark, shifts_path, "shift_log", max_files).select(
+def health_deltas(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
+    """Signed deltas of every health measure (works on streams and tables)."""
+    rows = shifts.select(
         "shift_id",
-        F.when(keyed, F.lit(-1)).otherwise(_salt("worker_id", "facility_id", "updated_at")).alias("salt"),
-        F.lit(0).alias("kind"),
-        F.col("worker_id").isNotNull().cast("int").alias("assigned"),
-        is_true("verified").cast("int").alias("verified"),
-        (F.col("charge") * F.col("shift_hours")).alias("value"),
-        F.lit(0).alias("ncns"),
-        F.lit(0).alias("late"),
-        F.lit(0).alias("incident"),
+        F.col("worker_id").isNotNull().cast("long").alias("_a"),
+        is_true("verified").cast("long").alias("_v"),
+        F.coalesce((F.col("charge") * F.col("shift_hours")).cast(MONEY), F.lit(0).cast(MONEY)).alias("_val"),
+        (F.col("charge") * F.col("shift_hours")).isNotNull().cast("long").alias("_n"),
+    ).withColumn("_vval", F.when(F.col("_v") == 1, F.col("_val")).otherwise(F.lit(0).cast(MONEY))).withColumn(
+        "_vn", F.col("_n") * F.col("_v")
     )
-    cancels = (
-        read_log_stream(spark, cancels_path, "cancel_log", max_files)
-        .where(keyed)
-        .select(
-            "shift_id",
-            F.lit(-1).alias("salt"),
-            F.lit(1).alias("kind"),
-            F.lit(0).alias("assigned"),
-            F.lit(0).alias("verified"),
-            F.lit(None).cast("double").alias("value"),
-            is_ncns().cast("int").alias("ncns"),
-            is_late().cast("int").alias("late"),
-            is_incident().cast("int").alias("incident"),
+    keyed = rows.where(F.col("shift_id").isNotNull())
+    cancels = cancels.where(F.col("shift_id").isNotNull()).select(
+        "shift_id",
+        is_ncns().cast("long").alias("_ncns"),
+        is_late().cast("long").alias("_late"),
+        is_incident().cast("long").alias("_inc"),
+    )
+    first_cancel = cancels.dropDuplicates(["shift_id"]).select("shift_id")
+    first_row = keyed.dropDuplicates(["shift_id"]).select("shift_id")
+
+    def row_terms(sign: int) -> dict:
+        s = F.lit(sign)
+        return {
+            "rows_paired": s,
+            "shifts_assigned": s * F.col("_a"),
+            "shifts_completed": s * F.col("_v"),
+            "total_gsv": F.col("_val") * s,
+            "total_valued": s * F.col("_n"),
+            "completed_gsv": F.col("_vval") * s,
+            "completed_valued": s * F.col("_vn"),
+        }
+
+    own = rows.select(*_health(**row_terms(1)))
+    pairs = keyed.join(cancels, "shift_id").select(
+        *_health(
+            **row_terms(1),
+            canceled_gsv=F.col("_val"),
+            canceled_valued=F.col("_n"),
+            ncns_count=F.col("_ncns"),
+            late_cancels=F.col("_late"),
+            problematic=F.col("_inc"),
         )
     )
-    return rows.unionByName(cancels)
+    matched = keyed.join(first_cancel, "shift_id").select(*_health(**row_terms(-1)))
+    posted = first_row.select(*_health(total_shifts_posted=F.lit(1)))
+    canceled = first_row.join(first_cancel, "shift_id").select(*_health(shifts_canceled=F.lit(1)))
+    return own.unionByName(pairs).unionByName(matched).unionByName(posted).unionByName(canceled)
 
 
 def publish_health(totals: DataFrame) -> DataFrame:
     """The health summary row from running totals; sums are NULL until a shift row has arrived."""
     any_rows = F.col("rows_paired") > 0
 
-    def count(c: str) -> F.Column:
+    def count(c: str) -> Column:
         return F.when(any_rows, F.col(c))
 
-    def gsv(c: str, valued: str) -> F.Column:
-        return money(F.when(any_rows & (F.col(valued) > 0), F.col(c).cast("decimal(38,8)")))
+    def gsv(c: str, valued: str) -> Column:
+        return money(F.when(any_rows & (F.col(valued) > 0), F.col(c)))
 
     assigned = count("shifts_assigned")
     return totals.select(
-        F.coalesce(F.col("total_shifts_posted"), F.lit(0)).cast("long").alias("total_shifts_posted"),
+        "total_shifts_posted",
         assigned.alias("shifts_assigned"),
         count("shifts_completed").alias("shifts_completed"),
-        F.coalesce(F.col("shifts_canceled"), F.lit(0)).cast("long").alias("shifts_canceled"),
+        "shifts_canceled",
         count("ncns_count").alias("ncns_count"),
         count("late_cancels").alias("late_cancels"),
         pct("shifts_canceled", assigned).alias("overall_cancel_rate"),
@@ -375,25 +245,17 @@ def start_marketplace_health_monitor(
     spark: SparkSession, shifts_path: str, cancels_path: str, checkpoint: str, output: str,
     max_files: int | None = None, available_now: bool = True, interval: str = "1 minute",
 ) -> StreamingQuery:
-    deltas = (
-        _shift_events(spark, shifts_path, cancels_path, max_files)
-        .groupBy("shift_id", "salt")
-        .applyInPandasWithState(_shift_deltas, _HEALTH_DELTA, _SHIFT_STATE, "append", GroupStateTimeout.NoTimeout)
+    deltas = health_deltas(
+        read_log_stream(spark, shifts_path, "shift_log", max_files),
+        read_log_stream(spark, cancels_path, "cancel_log", max_files),
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in _HEALTH_MEASURES])
+        summed = batch.agg(*[F.sum(c).alias(c) for c in (*_COUNTS, *_MONEY)])
         totals = _add_to_snapshot(batch.sparkSession, _totals_path(output), batch_id, summed, [])
         sinks.write_batch(publish_health(totals).coalesce(1), _summary_path(output), batch_id)
 
-    writer = (
-        deltas.writeStream.outputMode("append")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .queryName("marketplace_health_monitor")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    return _start(deltas, publish, checkpoint, "marketplace_health_monitor", available_now, interval)
 
 
 def read_marketplace_health_monitor(spark: SparkSession, output: str) -> DataFrame:
