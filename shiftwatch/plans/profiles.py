@@ -1,9 +1,10 @@
 """Profiles of the raw logs and per-segment shift economics.
 
 Profiles set row counts beside distinct-key counts, which exposes repeated
-rows and multiple versions of a shift.  Approximate variants use HyperLogLog++
-sketches, which merge across tasks and keep a fixed size per column however
-large the log grows.
+rows and multiple versions of a shift.  Approximate variants use HyperLogLog
+sketches (Apache DataSketches, built into Spark): each task builds a sketch of
+fixed size, sketches merge exactly, and the estimate's relative standard error
+is about 1.04 / sqrt(2 ** lg_k), 0.8% at the default ``lg_k`` of 14.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from shiftwatch.functions import buckets as B
 from shiftwatch.functions.flags import is_true
 from shiftwatch.functions.rates import money, round2, shift_value
 
-# Relative standard error of the approximate distinct counts.
-APPROX_RSD = 0.01
+# log2 of the number of HyperLogLog buckets of the approximate distinct counts.
+SKETCH_LG_K = 14
 
 
 def _count_true(c: str) -> Column:
@@ -26,7 +27,8 @@ def _count_true(c: str) -> Column:
 
 def _distinct(c: str, approx: bool) -> Column:
     if approx:
-        return F.approx_count_distinct(c, APPROX_RSD)
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), SKETCH_LG_K))
+        return F.coalesce(estimate, F.lit(0)).cast("long")
     return F.count_distinct(c)
 
 

@@ -3,7 +3,8 @@
 The input file lists are fixed first, so files arriving mid-run do not leak
 into some reports and not others.  The logs are validated (column profiles and
 unresolved references) before any report is written; the flagship report is
-written first.  Each report goes to its own folder inside a new snapshot
+written next, and the remaining reports are submitted from a few threads at
+once so that small reports do not leave the cluster idle between jobs.  Each report goes to its own folder inside a new snapshot
 version, and the version is marked committed only after the manifest of all
 reports is written, so readers never see half a snapshot.
 """
@@ -11,6 +12,7 @@ reports is written, so readers never see half a snapshot.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +80,10 @@ def pin(df: DataFrame, table: str) -> DataFrame:
     return df.sparkSession.read.schema(schema).parquet(*files).select(*schema.fieldNames())
 
 
+# Reports written at the same time after the flagship.
+CONCURRENT_REPORTS = 4
+
+
 def write_snapshot(spark: SparkSession, logs: Logs, root: str, stamp: str) -> DataFrame:
     """Validate, write every report under ``root/version-<stamp>`` and commit it; return the manifest."""
     pinned = Logs(
@@ -98,11 +104,17 @@ def write_snapshot(spark: SparkSession, logs: Logs, root: str, stamp: str) -> Da
         ("validation", "orphan_events", PQ.orphan_events(pinned.shifts, pinned.bookings, pinned.cancels)),
     ]
     steps += [("report", name, build(pinned)) for name, build in REPORTS]
-    written = []
-    for kind, name, df in steps:
+    def write(position: int, kind: str, name: str, df: DataFrame) -> tuple:
         path = f"{base}/{name}"
         df.write.mode("overwrite").parquet(path)
-        written.append((len(written) + 1, kind, name, path, spark.read.parquet(path).count()))
+        return (position, kind, name, path, spark.read.parquet(path).count())
+
+    # Validation, then the flagship, in order; the rest concurrently.
+    head = 3
+    written = [write(i + 1, *step) for i, step in enumerate(steps[:head])]
+    with ThreadPoolExecutor(max_workers=CONCURRENT_REPORTS) as pool:
+        futures = [pool.submit(write, head + i + 1, *step) for i, step in enumerate(steps[head:])]
+        written += [f.result() for f in futures]
     manifest = spark.createDataFrame(
         written, "position int, kind string, report string, path string, row_count long"
     )
