@@ -43,6 +43,15 @@ def pct(n, d) -> Column:
     return ratio(_col(n).cast(_INT) * 100, d)
 
 
+# Means are taken over decimals so they do not depend on the order rows are summed in.
+MEAN = "decimal(38,12)"
+
+
+def mean(c) -> Column:
+    """Mean of the non-null values as a decimal, independent of partitioning; NULL if none."""
+    return F.avg(_col(c).cast(MEAN))
+
+
 def round2(c) -> Column:
     """Round a double or decimal half away from zero to 2 decimals, as a double."""
     return F.round(_col(c), 2).cast("double")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftwatch.functions import buckets as B
 from shiftwatch.functions.flags import is_worker_cancel
-from shiftwatch.functions.rates import MONEY, money, shift_value
+from shiftwatch.functions.rates import MONEY, mean, money, shift_value
 from shiftwatch.operators.distribution import histogram
 
 # Share of a shift's value the marketplace keeps.
@@ -23,7 +23,7 @@ def cancel_severity_mix(cancels: DataFrame) -> DataFrame:
         "cancel_cat",
         "cancel_count",
         "pct_of_cancels",
-        extra=[F.avg("lead_time").alias("avg_lead_time")],
+        extra=[mean("lead_time").cast("double").alias("avg_lead_time")],
     ).select("cancel_cat", "cancel_count", "pct_of_cancels", "avg_lead_time")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shiftwatch.functions import buckets as B
 from shiftwatch.functions.flags import is_true
-from shiftwatch.functions.rates import money, round2, shift_value
+from shiftwatch.functions.rates import mean, money, round2, shift_value
 
 # log2 of the number of HyperLogLog buckets of the approximate distinct counts.
 SKETCH_LG_K = 14
@@ -64,7 +64,7 @@ def cancel_action_profile(cancels: DataFrame) -> DataFrame:
         cancels.groupBy("action")
         .agg(
             F.count(F.lit(1)).alias("cancel_count"),
-            round2(F.avg("lead_time")).alias("avg_lead_time_hours"),
+            round2(mean("lead_time")).alias("avg_lead_time_hours"),
             F.count_distinct("worker_id").alias("unique_hcps"),
             F.count_distinct("facility_id").alias("unique_facilities_affected"),
         )
@@ -79,8 +79,8 @@ def shift_economics(shifts: DataFrame, segment: Column, name: str, order: Column
         .groupBy(name)
         .agg(
             F.count(F.lit(1)).alias("shift_count"),
-            round2(F.avg("charge")).alias("avg_charge_rate"),
-            round2(F.avg("shift_hours")).alias("avg_shift_hours"),
+            round2(mean("charge")).alias("avg_charge_rate"),
+            round2(mean("shift_hours")).alias("avg_shift_hours"),
             money(F.avg(shift_value())).alias("avg_shift_revenue"),
         )
     )

@@ -82,11 +82,14 @@ def start_cancel_severity_mix(
     counts = (
         read_log_stream(spark, cancels_path, "cancel_log", max_files)
         .groupBy(B.severity().alias("cancel_cat"))
-        .agg(F.count(F.lit(1)).alias("cancel_count"), F.avg("lead_time").alias("avg_lead_time"))
+        .agg(F.count(F.lit(1)).alias("cancel_count"), F.sum(F.col("lead_time").cast("decimal(38,12)")).alias("_sum"), F.count("lead_time").alias("_n"))
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        out = with_share(batch, "cancel_count", "pct_of_cancels").select(
+        means = batch.withColumn(
+            "avg_lead_time", F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).cast("decimal(38,12)").cast("double")
+        )
+        out = with_share(means, "cancel_count", "pct_of_cancels").select(
             "cancel_cat", "cancel_count", "pct_of_cancels", "avg_lead_time"
         )
         sinks.write_batch(out, output, batch_id)
