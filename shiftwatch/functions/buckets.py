@@ -135,6 +135,14 @@ BOOKING_VOLUME = Bands(
     "50+ bookings",
 )
 
+# Shifts a worker had completed before a booking (a whole count, at least 0).
+WORKER_TENURE = Bands(
+    ((1, "0 completed"), (5, "1-4 completed"), (10, "5-9 completed"), (25, "10-24 completed")),
+    "25+ completed",
+)
+# Band of a booking whose worker or booking time is unknown.
+TENURE_UNKNOWN = "unknown"
+
 
 def severity(action="action", lead_time="lead_time") -> Column:
     """Severity class of a cancel: NCNS first, then by notice."""

@@ -105,6 +105,11 @@ def worker_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(PW.worker_scorecard(t.bookings, t.cancels), output_dir(spark, data_dir, "worker_scorecard"))
 
 
+def cancel_notice_by_worker_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _logs(spark, data_dir)
+    return PW.cancel_notice_by_worker_tenure(t.bookings, t.shifts, t.cancels)
+
+
 def worker_concentration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return PW.worker_concentration_curve(read_table(spark, data_dir, "cancel_log"))
 
@@ -252,6 +257,11 @@ def facility_churn_by_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return PF.facility_churn_by_exposure(facility_month_activity(spark, data_dir))
 
 
+def facility_incident_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _logs(spark, data_dir)
+    return PF.facility_incident_trend(t.shifts, t.cancels)
+
+
 # State, ingestion and de-duplication
 
 

@@ -142,15 +142,14 @@ def top_facilities_by_incidents(cancels: DataFrame, n: int = TOP_N) -> DataFrame
     return top_k_with_shares(per_facility, order, "incidents", total, n, "pct_of_incidents")
 
 
-def facility_month_activity(shifts: DataFrame, cancels: DataFrame, min_incidents: int = MIN_INCIDENTS) -> DataFrame:
-    """Per facility and calendar month of shift starts: shifts, incidents, exposed, churned next month.
+def facility_months(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
+    """Per facility and calendar month of shift starts: distinct shifts and incidents paired with its shift rows.
 
-    ``churned`` compares each facility-month with the facility's next active
-    month (a window per facility over its months, a handful of rows); it is
-    NULL in the last month present in the shift log.
+    Incidents are reduced to one row per shift before the join, so a
+    much-cancelled shift never fans out.
     """
     per_shift = O.cancel_counts(incidents(cancels), ("shift_id",))
-    months = (
+    return (
         shifts.where(F.col("facility_id").isNotNull() & F.col("start_ts").isNotNull())
         .select("shift_id", "facility_id", F.trunc(F.to_date("start_ts"), "month").alias("month"))
         .join(per_shift.select("shift_id", O.CANCELS), "shift_id", "left")
@@ -160,6 +159,16 @@ def facility_month_activity(shifts: DataFrame, cancels: DataFrame, min_incidents
             F.coalesce(F.sum(O.CANCELS), F.lit(0)).alias("incidents"),
         )
     )
+
+
+def facility_month_activity(shifts: DataFrame, cancels: DataFrame, min_incidents: int = MIN_INCIDENTS) -> DataFrame:
+    """Per facility and calendar month of shift starts: shifts, incidents, exposed, churned next month.
+
+    ``churned`` compares each facility-month with the facility's next active
+    month (a window per facility over its months, a handful of rows); it is
+    NULL in the last month present in the shift log.
+    """
+    months = facility_months(shifts, cancels)
     last_month = shifts.agg(F.max(F.trunc(F.to_date("start_ts"), "month"))).scalar()
     next_active = F.lead("month").over(Window.partitionBy("facility_id").orderBy("month"))
     churned = F.when(F.col("month") == last_month, F.lit(None).cast("boolean")).otherwise(
@@ -188,3 +197,30 @@ def facility_churn_by_exposure(activity: DataFrame) -> DataFrame:
         .withColumn("churn_rate", pct("churned_months", "facility_months"))
         .orderBy(F.desc("exposed"))
     )
+
+
+def facility_incident_trend(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
+    """Per facility and month of shift starts: incidents against the month before, and over three months.
+
+    Shows whether a facility's exposure is rising.  The windows are ranges
+    over a month number per facility, so a calendar month without shift
+    starts counts as zero incidents; each facility has one row per active
+    month, so a window partition stays small whatever the facility's volume.
+    """
+    months = facility_months(shifts, cancels).withColumn("_m", F.year("month") * 12 + F.month("month"))
+    by_month = Window.partitionBy("facility_id").orderBy("_m")
+    previous = F.coalesce(F.sum("incidents").over(by_month.rangeBetween(-1, -1)), F.lit(0))
+    return (
+        months.withColumn("prev_month_incidents", previous)
+        .select(
+            "facility_id",
+            "month",
+            "shifts",
+            "incidents",
+            "prev_month_incidents",
+            (F.col("incidents") - F.col("prev_month_incidents")).alias("incident_change"),
+            F.sum("incidents").over(by_month.rangeBetween(-2, 0)).alias("incidents_3_months"),
+            (F.col("incidents") > F.col("prev_month_incidents")).alias("rising"),
+        )
+        .orderBy("facility_id", "month")
+    )
