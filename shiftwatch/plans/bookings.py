@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwatch.functions import buckets as B
-from shiftwatch.functions.flags import is_incident
 from shiftwatch.functions.rates import pct, ratio
 from shiftwatch.operators import outcomes as O
 from shiftwatch.operators.distribution import histogram, with_share
@@ -40,11 +39,21 @@ def booking_lead_time_histogram(bookings: DataFrame) -> DataFrame:
     )
 
 
-def _cancel_rates(bookings: DataFrame, cancels: DataFrame, bands: B.Bands, name: str) -> DataFrame:
-    attached = O.attach_cancel_counts(bookings.select(*PAIR_KEYS, "lead_time"), cancels, PAIR_KEYS)
+def booking_outcome_counts(bookings: DataFrame, cancels: DataFrame) -> DataFrame:
+    """Each booking's lead time with the cancel counts of its shift and worker.
+
+    The common input of the lead-time reports: one row per booking row, so
+    computing it once and sharing it (as the snapshot runner does) saves a
+    scan and a join of the booking log per report.
+    """
+    return O.attach_cancel_counts(bookings.select(*PAIR_KEYS, "lead_time"), cancels, PAIR_KEYS)
+
+
+def rates_by_lead(outcomes: DataFrame, bands: B.Bands, name: str) -> DataFrame:
+    """Per lead-time band of ``outcomes``: paired rows and the count and rate of cancels, no-shows and late cancels."""
     total = F.col("total_bookings")
     return (
-        attached.withColumn(name, bands.label("lead_time"))
+        outcomes.withColumn(name, bands.label("lead_time"))
         .groupBy(name)
         .agg(
             F.sum(O.ROWS).alias("total_bookings"),
@@ -72,23 +81,27 @@ def cancel_rate_by_booking_lead_time(
     bookings: DataFrame, cancels: DataFrame, bands: B.Bands = B.BOOKING_LEAD
 ) -> DataFrame:
     """Per booking lead-time bucket: paired rows and the count and rate of cancels, no-shows and late cancels."""
-    return _cancel_rates(bookings, cancels, bands, "booking_lead_time_bucket")
+    return rates_by_lead(booking_outcome_counts(bookings, cancels), bands, "booking_lead_time_bucket")
 
 
 def cancel_rate_by_booking_window(bookings: DataFrame, cancels: DataFrame) -> DataFrame:
     """The same rates over the coarse booking windows of the headline table."""
-    return _cancel_rates(bookings, cancels, B.BOOKING_WINDOW, "booking_window")
+    return rates_by_lead(booking_outcome_counts(bookings, cancels), B.BOOKING_WINDOW, "booking_window")
 
 
 def late_cancel_origin(bookings: DataFrame, cancels: DataFrame) -> DataFrame:
     """Late or no-show cancels matched to bookings, per booking lead category."""
-    problem = O.cancel_counts(cancels.where(is_incident()), PAIR_KEYS)
-    matched = bookings.select(*PAIR_KEYS, "lead_time").join(problem, list(PAIR_KEYS), "inner")
+    return origin_by_lead_category(booking_outcome_counts(bookings, cancels))
+
+
+def origin_by_lead_category(outcomes: DataFrame) -> DataFrame:
+    """Incident cancels paired with bookings, per lead category; categories without any are left out."""
     cat = B.BOOKING_LEAD_CATEGORY
     grouped = (
-        matched.withColumn("booking_lead_time_category", cat.label("lead_time"))
+        outcomes.where(F.col(O.INCIDENTS) > 0)
+        .withColumn("booking_lead_time_category", cat.label("lead_time"))
         .groupBy("booking_lead_time_category")
-        .agg(F.sum(O.CANCELS).alias("late_cancel_count"))
+        .agg(F.sum(O.INCIDENTS).alias("late_cancel_count"))
     )
     return (
         with_share(grouped, "late_cancel_count", "pct_of_late_cancels")
@@ -98,10 +111,9 @@ def late_cancel_origin(bookings: DataFrame, cancels: DataFrame) -> DataFrame:
     )
 
 
-def _flag_bookings(bookings: DataFrame, cancels: DataFrame) -> DataFrame:
+def _flag_bookings(outcomes: DataFrame) -> DataFrame:
     """Bookings with ``_problem`` (some matching cancel is an incident) and ``_matched`` (any matching cancel)."""
-    attached = O.attach_cancel_counts(bookings.select(*PAIR_KEYS, "lead_time"), cancels, PAIR_KEYS)
-    return attached.select(
+    return outcomes.select(
         "lead_time",
         (F.col(O.INCIDENTS) > 0).alias("_problem"),
         (F.col(O.CANCELS) > 0).alias("_matched"),
@@ -110,10 +122,15 @@ def _flag_bookings(bookings: DataFrame, cancels: DataFrame) -> DataFrame:
 
 def late_cancel_lift(bookings: DataFrame, cancels: DataFrame) -> DataFrame:
     """Per lead category: share of bookings, share of problematic bookings, and their ratio."""
+    return lift_by_lead_category(booking_outcome_counts(bookings, cancels))
+
+
+def lift_by_lead_category(outcomes: DataFrame) -> DataFrame:
+    """Per lead category of ``outcomes``: shares of bookings and of problematic bookings, and their ratio."""
     cat = B.BOOKING_LEAD_CATEGORY
     name = "booking_lead_time_category"
     grouped = (
-        _flag_bookings(bookings, cancels)
+        _flag_bookings(outcomes)
         .withColumn(name, cat.label("lead_time"))
         .groupBy(name)
         .agg(F.count(F.lit(1)).alias("bookings"), F.count_if("_problem").alias("problematic_bookings"))
@@ -145,12 +162,17 @@ def late_cancel_lift(bookings: DataFrame, cancels: DataFrame) -> DataFrame:
 def booking_cutoff_sensitivity(
     bookings: DataFrame, cancels: DataFrame, cutoffs: Sequence[float] = CUTOFFS
 ) -> DataFrame:
-    """Per minimum booking window: bookings it would block, and problematic and uncancelled ones among them.
+    """Per minimum booking window: bookings it would block, and problematic and uncancelled ones among them."""
+    return cutoff_sensitivity(booking_outcome_counts(bookings, cancels), cutoffs)
+
+
+def cutoff_sensitivity(outcomes: DataFrame, cutoffs: Sequence[float] = CUTOFFS) -> DataFrame:
+    """Per cutoff, from ``outcomes``.
 
     One pass over the bookings computes every cutoff's counts side by side;
     ``inline`` then turns them into one row per cutoff.
     """
-    flagged = _flag_bookings(bookings, cancels)
+    flagged = _flag_bookings(outcomes)
     aggs = [F.count(F.lit(1)).alias("_all"), F.count_if("_problem").alias("_all_p")]
     for i, c in enumerate(cutoffs):
         blocked = F.col("lead_time").isNotNull() & (F.col("lead_time") < F.lit(float(c)))

@@ -57,45 +57,68 @@ def _segment_rates(
 
 
 def cancel_rate_by_shift_type(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
-    attached = assigned_shift_outcomes(shifts, cancels, ["shift_type"])
-    return _segment_rates(attached, [F.col("shift_type")], ["shift_type"], ncns=True).orderBy(
+    return rates_by_shift_type(assigned_shift_outcomes(shifts, cancels, ["shift_type"]))
+
+
+def cancel_rate_by_shift_length(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
+    return rates_by_shift_length(assigned_shift_outcomes(shifts, cancels, ["shift_hours"]))
+
+
+def cancel_rate_by_charge(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
+    return rates_by_charge(assigned_shift_outcomes(shifts, cancels, ["charge"]))
+
+
+def cancel_rate_by_weekday(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
+    return rates_by_weekday(assigned_shift_outcomes(shifts, cancels, ["start_ts"]))
+
+
+def cancel_rate_by_start_hour(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
+    return rates_by_start_hour(assigned_shift_outcomes(shifts, cancels, ["start_ts"]))
+
+
+def cancel_rate_by_weekday_and_hour(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
+    return rates_by_weekday_and_hour(assigned_shift_outcomes(shifts, cancels, ["start_ts"]))
+
+
+# The segment reports over assigned shift rows that already carry their
+# shift's cancel counts (``assigned_shift_outcomes``, or the assigned rows of
+# ``shift_outcome_rows``).
+
+
+def rates_by_shift_type(assigned: DataFrame) -> DataFrame:
+    return _segment_rates(assigned, [F.col("shift_type")], ["shift_type"], ncns=True).orderBy(
         F.desc("cancel_rate"), F.asc_nulls_first("shift_type")
     )
 
 
-def cancel_rate_by_shift_length(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
-    attached = assigned_shift_outcomes(shifts, cancels, ["shift_hours"])
+def rates_by_shift_length(assigned: DataFrame) -> DataFrame:
     bands = B.SHIFT_LENGTH
-    out = _segment_rates(attached, [bands.label("shift_hours")], ["shift_length"], late=True)
+    out = _segment_rates(assigned, [bands.label("shift_hours")], ["shift_length"], late=True)
     return out.withColumn("_o", bands.order("shift_length")).orderBy("_o").drop("_o")
 
 
-def cancel_rate_by_charge(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
-    attached = assigned_shift_outcomes(shifts, cancels, ["charge"])
+def rates_by_charge(assigned: DataFrame) -> DataFrame:
     bands = B.CHARGE_BRACKET
-    out = _segment_rates(attached, [bands.label("charge")], ["charge_bracket"])
+    out = _segment_rates(assigned, [bands.label("charge")], ["charge_bracket"])
     return out.withColumn("_o", bands.order("charge_bracket")).orderBy("_o").drop("_o")
 
 
-def cancel_rate_by_weekday(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
+def rates_by_weekday(assigned: DataFrame) -> DataFrame:
     """Per weekday of the start, Monday to Sunday; a NULL start forms a NULL group, listed first."""
-    attached = assigned_shift_outcomes(shifts, cancels, ["start_ts"])
     start = F.col("start_ts")
-    out = _segment_rates(attached, [weekday_name(start), weekday_order(start)], ["day_of_week", "_o"])
+    out = _segment_rates(assigned, [weekday_name(start), weekday_order(start)], ["day_of_week", "_o"])
     return out.orderBy(F.asc_nulls_first("_o")).drop("_o")
 
 
-def cancel_rate_by_start_hour(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
-    attached = assigned_shift_outcomes(shifts, cancels, ["start_ts"])
-    out = _segment_rates(attached, [F.hour("start_ts")], ["start_hour"])
+def rates_by_start_hour(assigned: DataFrame) -> DataFrame:
+    out = _segment_rates(assigned, [F.hour("start_ts")], ["start_hour"])
     return out.orderBy(F.asc_nulls_first("start_hour"))
 
 
-def cancel_rate_by_weekday_and_hour(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
-    attached = assigned_shift_outcomes(shifts, cancels, ["start_ts"])
+def rates_by_weekday_and_hour(assigned: DataFrame) -> DataFrame:
     start = F.col("start_ts")
     out = _segment_rates(
-        attached,
+        assigned,
         [weekday_name(start), F.hour(start), weekday_order(start)],
         ["day_of_week", "start_hour", "_o"],
     )
@@ -145,14 +168,48 @@ def _health_rows(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
     return O.attach_cancel_counts(base, cancels, SHIFT_KEY)
 
 
+def shift_outcome_rows(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
+    """Every shift row with the columns of the segment and health reports and its shift's cancel counts.
+
+    Computed once, it feeds all of them: the health reports read every row,
+    the segment reports the assigned ones.
+    """
+    base = shifts.select(
+        "shift_id",
+        "worker_id",
+        "verified",
+        "start_ts",
+        "shift_type",
+        "shift_hours",
+        "charge",
+        shift_value().alias("_value"),
+    )
+    return O.attach_cancel_counts(base, cancels, SHIFT_KEY)
+
+
+def assigned_rows(outcomes: DataFrame) -> DataFrame:
+    """The assigned shift rows (non-null worker) of ``shift_outcome_rows``."""
+    return outcomes.where(F.col("worker_id").isNotNull())
+
+
 def marketplace_health(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
     """One row: posted, assigned, completed and cancelled shifts, no-shows, late cancels, rates and value."""
-    return _health_rows(shifts, cancels).agg(*_health_aggregates()).select(*_health_columns([]))
+    return health_of(_health_rows(shifts, cancels))
 
 
 def monthly_marketplace_health(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
     """The health summary per calendar month of shift start (NULL start: NULL month)."""
-    rows = _health_rows(shifts, cancels).withColumn("month", F.trunc(F.to_date("start_ts"), "month"))
+    return monthly_health_of(_health_rows(shifts, cancels))
+
+
+def health_of(rows: DataFrame) -> DataFrame:
+    """The one-row health summary of shift rows carrying their cancel counts and ``_value``."""
+    return rows.agg(*_health_aggregates()).select(*_health_columns([]))
+
+
+def monthly_health_of(rows: DataFrame) -> DataFrame:
+    """The health summary per calendar month of shift start of such rows."""
+    rows = rows.withColumn("month", F.trunc(F.to_date("start_ts"), "month"))
     return rows.groupBy("month").agg(*_health_aggregates()).select(*_health_columns(["month"])).orderBy(
         F.asc_nulls_first("month")
     )

@@ -1,22 +1,26 @@
 """Write every reliability report from one pinned view of the logs.
 
 The input file lists are fixed first, so files arriving mid-run do not leak
-into some reports and not others.  The logs are validated (column profiles and
-unresolved references) before any report is written; the flagship report is
-written next, and the remaining reports are submitted from a few threads at
-once so that small reports do not leave the cluster idle between jobs.  Each report goes to its own folder inside a new snapshot
-version, and the version is marked committed only after the manifest of all
-reports is written, so readers never see half a snapshot.
+into some reports and not others.  The per-row outcome tables shared by the
+lead-time, segment and health reports are computed once and checkpointed.
+The logs are validated (column profiles and unresolved references) before any
+report is written; the flagship report is written next, and the remaining
+reports are submitted from a few threads at once so that small reports do not
+leave the cluster idle between jobs.  Each report goes to its own folder
+inside a new snapshot version, and the version is marked committed only after
+the manifest of all reports is written, so readers never see half a snapshot.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftwatch.functions import buckets as B
 from shiftwatch.plans import bookings as PB
 from shiftwatch.plans import cancels as PC
 from shiftwatch.plans import facilities as PF
@@ -24,20 +28,36 @@ from shiftwatch.plans import profiles as PP
 from shiftwatch.plans import quality as PQ
 from shiftwatch.plans import shifts as PS
 from shiftwatch.plans import workers as PW
+from shiftwatch.session import checkpoint_root
 from shiftwatch.sources.logs import Logs
 from shiftwatch.sources.schemas import SCHEMAS
 from shiftwatch.sources.tables import COMMIT_MARKER, VERSION_PREFIX, _fs
 
-Report = Callable[[Logs], DataFrame]
+
+@dataclass(frozen=True)
+class Inputs:
+    """The pinned logs and the per-row outcome tables several reports share."""
+
+    shifts: DataFrame
+    bookings: DataFrame
+    cancels: DataFrame
+    booking_outcomes: DataFrame
+    shift_outcomes: DataFrame
+
+
+Report = Callable[[Inputs], DataFrame]
 
 # Flagship first, then by subject.
 REPORTS: tuple[tuple[str, Report], ...] = (
-    ("cancel_rate_by_booking_lead_time", lambda t: PB.cancel_rate_by_booking_lead_time(t.bookings, t.cancels)),
-    ("cancel_rate_by_booking_window", lambda t: PB.cancel_rate_by_booking_window(t.bookings, t.cancels)),
+    (
+        "cancel_rate_by_booking_lead_time",
+        lambda t: PB.rates_by_lead(t.booking_outcomes, B.BOOKING_LEAD, "booking_lead_time_bucket"),
+    ),
+    ("cancel_rate_by_booking_window", lambda t: PB.rates_by_lead(t.booking_outcomes, B.BOOKING_WINDOW, "booking_window")),
     ("booking_lead_time_histogram", lambda t: PB.booking_lead_time_histogram(t.bookings)),
-    ("late_cancel_origin", lambda t: PB.late_cancel_origin(t.bookings, t.cancels)),
-    ("late_cancel_lift", lambda t: PB.late_cancel_lift(t.bookings, t.cancels)),
-    ("booking_cutoff_sensitivity", lambda t: PB.booking_cutoff_sensitivity(t.bookings, t.cancels)),
+    ("late_cancel_origin", lambda t: PB.origin_by_lead_category(t.booking_outcomes)),
+    ("late_cancel_lift", lambda t: PB.lift_by_lead_category(t.booking_outcomes)),
+    ("booking_cutoff_sensitivity", lambda t: PB.cutoff_sensitivity(t.booking_outcomes)),
     ("cancel_severity_by_booking_lead", lambda t: PB.cancel_severity_by_booking_lead(t.bookings, t.cancels)),
     ("shift_profile", lambda t: PP.shift_profile(t.shifts)),
     ("booking_profile", lambda t: PP.booking_profile(t.bookings)),
@@ -54,14 +74,17 @@ REPORTS: tuple[tuple[str, Report], ...] = (
     ("worker_concentration_curve", lambda t: PW.worker_concentration_curve(t.cancels)),
     ("worker_scorecard", lambda t: PW.worker_scorecard(t.bookings, t.cancels)),
     ("top_booking_workers", lambda t: PW.top_booking_workers(t.bookings)),
-    ("cancel_rate_by_shift_type", lambda t: PS.cancel_rate_by_shift_type(t.shifts, t.cancels)),
-    ("cancel_rate_by_shift_length", lambda t: PS.cancel_rate_by_shift_length(t.shifts, t.cancels)),
-    ("cancel_rate_by_charge", lambda t: PS.cancel_rate_by_charge(t.shifts, t.cancels)),
-    ("cancel_rate_by_weekday", lambda t: PS.cancel_rate_by_weekday(t.shifts, t.cancels)),
-    ("cancel_rate_by_start_hour", lambda t: PS.cancel_rate_by_start_hour(t.shifts, t.cancels)),
-    ("cancel_rate_by_weekday_and_hour", lambda t: PS.cancel_rate_by_weekday_and_hour(t.shifts, t.cancels)),
-    ("marketplace_health", lambda t: PS.marketplace_health(t.shifts, t.cancels)),
-    ("monthly_marketplace_health", lambda t: PS.monthly_marketplace_health(t.shifts, t.cancels)),
+    ("cancel_rate_by_shift_type", lambda t: PS.rates_by_shift_type(PS.assigned_rows(t.shift_outcomes))),
+    ("cancel_rate_by_shift_length", lambda t: PS.rates_by_shift_length(PS.assigned_rows(t.shift_outcomes))),
+    ("cancel_rate_by_charge", lambda t: PS.rates_by_charge(PS.assigned_rows(t.shift_outcomes))),
+    ("cancel_rate_by_weekday", lambda t: PS.rates_by_weekday(PS.assigned_rows(t.shift_outcomes))),
+    ("cancel_rate_by_start_hour", lambda t: PS.rates_by_start_hour(PS.assigned_rows(t.shift_outcomes))),
+    (
+        "cancel_rate_by_weekday_and_hour",
+        lambda t: PS.rates_by_weekday_and_hour(PS.assigned_rows(t.shift_outcomes)),
+    ),
+    ("marketplace_health", lambda t: PS.health_of(t.shift_outcomes)),
+    ("monthly_marketplace_health", lambda t: PS.monthly_health_of(t.shift_outcomes)),
     ("facility_incident_frequency", lambda t: PF.facility_incident_frequency(t.cancels, t.shifts)),
     ("facility_gmv_at_risk", lambda t: PF.facility_gmv_at_risk(t.cancels, t.shifts)),
     ("facility_scorecard", lambda t: PF.facility_scorecard(t.shifts, t.cancels)),
@@ -71,6 +94,29 @@ REPORTS: tuple[tuple[str, Report], ...] = (
 )
 
 
+def report_inputs(logs: Logs, checkpoint: bool = True) -> Inputs:
+    """The logs with the shared per-row outcome tables.
+
+    The outcome tables feed fourteen reports.  With ``checkpoint`` each is
+    computed once and written to the session's checkpoint directory (shared
+    storage on a cluster), which also cuts its lineage: a lost executor costs a
+    re-read, not a re-join of the logs.
+    """
+    booking_outcomes = PB.booking_outcome_counts(logs.bookings, logs.cancels)
+    shift_outcomes = PS.shift_outcome_rows(logs.shifts, logs.cancels)
+    if checkpoint:
+        checkpoint_root(logs.shifts.sparkSession)
+        booking_outcomes = booking_outcomes.checkpoint()
+        shift_outcomes = shift_outcomes.checkpoint()
+    return Inputs(
+        shifts=logs.shifts,
+        bookings=logs.bookings,
+        cancels=logs.cancels,
+        booking_outcomes=booking_outcomes,
+        shift_outcomes=shift_outcomes,
+    )
+
+
 def pin(df: DataFrame, table: str) -> DataFrame:
     """Re-read exactly the files ``df`` reads now."""
     files = df.inputFiles()
@@ -103,7 +149,8 @@ def write_snapshot(spark: SparkSession, logs: Logs, root: str, stamp: str) -> Da
         ),
         ("validation", "orphan_events", PQ.orphan_events(pinned.shifts, pinned.bookings, pinned.cancels)),
     ]
-    steps += [("report", name, build(pinned)) for name, build in REPORTS]
+    inputs = report_inputs(pinned)
+    steps += [("report", name, build(inputs)) for name, build in REPORTS]
     def write(position: int, kind: str, name: str, df: DataFrame) -> tuple:
         path = f"{base}/{name}"
         df.write.mode("overwrite").parquet(path)

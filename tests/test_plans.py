@@ -14,7 +14,7 @@ from shiftwatch.plans import facilities as PF
 from shiftwatch.plans import quality as PQ
 from shiftwatch.plans import shifts as PS
 from shiftwatch.plans import state as PT
-from shiftwatch.plans.snapshot import REPORTS
+from shiftwatch.plans.snapshot import REPORTS, report_inputs
 from shiftwatch.sources import extract as X
 from shiftwatch.sources.logs import Logs, load_logs
 
@@ -50,7 +50,14 @@ def logs(spark, sf001):
     return load_logs(spark, sf001)
 
 
-@pytest.mark.parametrize("name,build", REPORTS + EXTRA, ids=[n for n, _ in REPORTS + EXTRA])
+@pytest.mark.parametrize("name,build", REPORTS, ids=[n for n, _ in REPORTS])
+def test_snapshot_plan_stays_in_the_jvm(logs, name, build):
+    text = plan_text(build(report_inputs(logs, checkpoint=False)))
+    for node in FORBIDDEN:
+        assert node not in text, f"{name} plans {node}"
+
+
+@pytest.mark.parametrize("name,build", EXTRA, ids=[n for n, _ in EXTRA])
 def test_plan_stays_in_the_jvm(logs, name, build):
     text = plan_text(build(logs))
     for node in FORBIDDEN:
@@ -88,12 +95,38 @@ def test_results_do_not_depend_on_partitioning(logs):
         cancels=logs.cancels.repartition(3),
         extract=logs.extract,
     )
+    plain, spread = report_inputs(logs, checkpoint=False), report_inputs(scattered, checkpoint=False)
     for name, build in REPORTS:
-        a = sorted(map(tuple, build(logs).collect()), key=repr)
-        b = sorted(map(tuple, build(scattered).collect()), key=repr)
+        a = sorted(map(tuple, build(plain).collect()), key=repr)
+        b = sorted(map(tuple, build(spread).collect()), key=repr)
         assert a == b, name
 
 
+def test_shared_outcome_reports_match_standalone_reports(logs):
+    """The snapshot's reports, fed by the checkpointed outcome tables, equal the standalone reports."""
+    standalone = {
+        "cancel_rate_by_booking_lead_time": PB.cancel_rate_by_booking_lead_time(logs.bookings, logs.cancels),
+        "cancel_rate_by_booking_window": PB.cancel_rate_by_booking_window(logs.bookings, logs.cancels),
+        "late_cancel_origin": PB.late_cancel_origin(logs.bookings, logs.cancels),
+        "late_cancel_lift": PB.late_cancel_lift(logs.bookings, logs.cancels),
+        "booking_cutoff_sensitivity": PB.booking_cutoff_sensitivity(logs.bookings, logs.cancels),
+        "cancel_rate_by_shift_type": PS.cancel_rate_by_shift_type(logs.shifts, logs.cancels),
+        "cancel_rate_by_shift_length": PS.cancel_rate_by_shift_length(logs.shifts, logs.cancels),
+        "cancel_rate_by_charge": PS.cancel_rate_by_charge(logs.shifts, logs.cancels),
+        "cancel_rate_by_weekday": PS.cancel_rate_by_weekday(logs.shifts, logs.cancels),
+        "cancel_rate_by_start_hour": PS.cancel_rate_by_start_hour(logs.shifts, logs.cancels),
+        "cancel_rate_by_weekday_and_hour": PS.cancel_rate_by_weekday_and_hour(logs.shifts, logs.cancels),
+        "marketplace_health": PS.marketplace_health(logs.shifts, logs.cancels),
+        "monthly_marketplace_health": PS.monthly_marketplace_health(logs.shifts, logs.cancels),
+    }
+    shared = report_inputs(logs)
+    builds = dict(REPORTS)
+    for name, df in standalone.items():
+        got = builds[name](shared)
+        assert got.columns == df.columns, name
+        assert got.collect() == df.collect(), name
+
+
 def test_running_shares_never_fall(logs):
     from shiftwatch.plans.workers import top_booking_workers, top_cancelling_workers
 
