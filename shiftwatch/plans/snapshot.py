@@ -2,7 +2,8 @@
 
 The input file lists are fixed first, so files arriving mid-run do not leak
 into some reports and not others.  The per-row outcome tables shared by the
-lead-time, segment and health reports are computed once and checkpointed.
+lead-time, segment and health reports are computed once and written under
+the checkpoint directory.
 The logs are validated (column profiles and unresolved references) before any
 report is written; the flagship report is written next, and the remaining
 reports are submitted from a few threads at once so that small reports do not
@@ -13,6 +14,7 @@ the manifest of all reports is written, so readers never see half a snapshot.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -94,20 +96,20 @@ REPORTS: tuple[tuple[str, Report], ...] = (
 )
 
 
-def report_inputs(logs: Logs, checkpoint: bool = True) -> Inputs:
+def report_inputs(logs: Logs, work_dir: str | None = None) -> Inputs:
     """The logs with the shared per-row outcome tables.
 
-    The outcome tables feed fourteen reports.  With ``checkpoint`` each is
-    computed once and written to the session's checkpoint directory (shared
-    storage on a cluster), which also cuts its lineage: a lost executor costs a
-    re-read, not a re-join of the logs.
+    The outcome tables feed fourteen reports.  With ``work_dir`` each is
+    computed once and written there as Parquet, then read back: the reports
+    scan only the columns they use, adaptive execution sees real sizes, and the
+    written table cuts the lineage, so a lost executor costs a re-read, not a
+    re-join of the logs.  Without it the tables stay lazy plans.
     """
     booking_outcomes = PB.booking_outcome_counts(logs.bookings, logs.cancels)
     shift_outcomes = PS.shift_outcome_rows(logs.shifts, logs.cancels)
-    if checkpoint:
-        checkpoint_root(logs.shifts.sparkSession)
-        booking_outcomes = booking_outcomes.checkpoint()
-        shift_outcomes = shift_outcomes.checkpoint()
+    if work_dir is not None:
+        booking_outcomes = _written(booking_outcomes, f"{work_dir}/booking_outcomes")
+        shift_outcomes = _written(shift_outcomes, f"{work_dir}/shift_outcomes")
     return Inputs(
         shifts=logs.shifts,
         bookings=logs.bookings,
@@ -117,6 +119,17 @@ def report_inputs(logs: Logs, checkpoint: bool = True) -> Inputs:
     )
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def shared_work_dir(spark: SparkSession, base: str) -> str:
+    """Folder for a snapshot's shared intermediate tables, under the session's checkpoint directory."""
+    name = hashlib.sha1(base.encode("utf-8")).hexdigest()[:16]
+    return "/".join([checkpoint_root(spark).rstrip("/"), "snapshot_inputs", name])
+
+
 def pin(df: DataFrame, table: str) -> DataFrame:
     """Re-read exactly the files ``df`` reads now."""
     files = df.inputFiles()
@@ -149,7 +162,8 @@ def write_snapshot(spark: SparkSession, logs: Logs, root: str, stamp: str) -> Da
         ),
         ("validation", "orphan_events", PQ.orphan_events(pinned.shifts, pinned.bookings, pinned.cancels)),
     ]
-    inputs = report_inputs(pinned)
+    work_dir = shared_work_dir(spark, base)
+    inputs = report_inputs(pinned, work_dir)
     steps += [("report", name, build(inputs)) for name, build in REPORTS]
     def write(position: int, kind: str, name: str, df: DataFrame) -> tuple:
         path = f"{base}/{name}"
@@ -168,6 +182,9 @@ def write_snapshot(spark: SparkSession, logs: Logs, root: str, stamp: str) -> Da
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{base}/_manifest")
     marker, fs = _fs(spark, f"{base}/{COMMIT_MARKER}")
     fs.create(marker, True).close()
+    # The shared intermediates were made by this run; the snapshot no longer needs them.
+    work, work_fs = _fs(spark, work_dir)
+    work_fs.delete(work, True)
     return spark.read.parquet(f"{base}/_manifest").orderBy("position")
 
 

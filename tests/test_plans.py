@@ -14,7 +14,7 @@ from shiftwatch.plans import facilities as PF
 from shiftwatch.plans import quality as PQ
 from shiftwatch.plans import shifts as PS
 from shiftwatch.plans import state as PT
-from shiftwatch.plans.snapshot import REPORTS, report_inputs
+from shiftwatch.plans.snapshot import REPORTS, report_inputs, shared_work_dir
 from shiftwatch.sources import extract as X
 from shiftwatch.sources.logs import Logs, load_logs
 
@@ -52,7 +52,7 @@ def logs(spark, sf001):
 
 @pytest.mark.parametrize("name,build", REPORTS, ids=[n for n, _ in REPORTS])
 def test_snapshot_plan_stays_in_the_jvm(logs, name, build):
-    text = plan_text(build(report_inputs(logs, checkpoint=False)))
+    text = plan_text(build(report_inputs(logs)))
     for node in FORBIDDEN:
         assert node not in text, f"{name} plans {node}"
 
@@ -95,15 +95,15 @@ def test_results_do_not_depend_on_partitioning(logs):
         cancels=logs.cancels.repartition(3),
         extract=logs.extract,
     )
-    plain, spread = report_inputs(logs, checkpoint=False), report_inputs(scattered, checkpoint=False)
+    plain, spread = report_inputs(logs), report_inputs(scattered)
     for name, build in REPORTS:
         a = sorted(map(tuple, build(plain).collect()), key=repr)
         b = sorted(map(tuple, build(spread).collect()), key=repr)
         assert a == b, name
 
 
-def test_shared_outcome_reports_match_standalone_reports(logs):
-    """The snapshot's reports, fed by the checkpointed outcome tables, equal the standalone reports."""
+def test_shared_outcome_reports_match_standalone_reports(spark, logs):
+    """The snapshot's reports, fed by the written outcome tables, equal the standalone reports."""
     standalone = {
         "cancel_rate_by_booking_lead_time": PB.cancel_rate_by_booking_lead_time(logs.bookings, logs.cancels),
         "cancel_rate_by_booking_window": PB.cancel_rate_by_booking_window(logs.bookings, logs.cancels),
@@ -119,7 +119,7 @@ def test_shared_outcome_reports_match_standalone_reports(logs):
         "marketplace_health": PS.marketplace_health(logs.shifts, logs.cancels),
         "monthly_marketplace_health": PS.monthly_marketplace_health(logs.shifts, logs.cancels),
     }
-    shared = report_inputs(logs)
+    shared = report_inputs(logs, shared_work_dir(spark, "shared-outcome-test"))
     builds = dict(REPORTS)
     for name, df in standalone.items():
         got = builds[name](shared)
