@@ -411,6 +411,16 @@ def marketplace_health_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return ST.read_marketplace_health_monitor(spark, out)
 
+def streaming_monthly_marketplace_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the monthly health monitor over the shift and cancel logs as streams; return its published summary."""
+    ckpt, out = _stream_locations(spark, data_dir, "monthly_marketplace_health_monitor")
+    _run(
+        ST.start_monthly_marketplace_health_monitor(
+            spark, table_path(data_dir, "shift_log"), table_path(data_dir, "cancel_log"), ckpt, out
+        )
+    )
+    return ST.read_monthly_marketplace_health_monitor(spark, out)
+
 
 # Learned models.  The booking risk model is saved under the warehouse so the
 # scoring job can use it without the cancel log.

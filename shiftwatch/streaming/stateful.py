@@ -23,6 +23,8 @@ watermark, since a cancel may follow its booking by any amount of time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -165,10 +167,16 @@ def _health(**values) -> list[Column]:
     ]
 
 
-def health_deltas(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
-    """Signed deltas of every health measure (works on streams and tables)."""
+def health_deltas(shifts: DataFrame, cancels: DataFrame, by_month: bool = False) -> DataFrame:
+    """Signed deltas of every health measure (works on streams and tables).
+
+    With ``by_month`` every delta carries the calendar month of its shift row's
+    start, and distinct shifts are counted per shift and month.
+    """
+    keys = ["month"] if by_month else []
     rows = shifts.select(
         "shift_id",
+        *([F.trunc(F.to_date("start_ts"), "month").alias("month")] if by_month else []),
         F.col("worker_id").isNotNull().cast("long").alias("_a"),
         is_true("verified").cast("long").alias("_v"),
         F.coalesce((F.col("charge") * F.col("shift_hours")).cast(MONEY), F.lit(0).cast(MONEY)).alias("_val"),
@@ -184,7 +192,7 @@ def health_deltas(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
         is_incident().cast("long").alias("_inc"),
     )
     first_cancel = cancels.dropDuplicates(["shift_id"]).select("shift_id")
-    first_row = keyed.dropDuplicates(["shift_id"]).select("shift_id")
+    first_row = keyed.dropDuplicates(["shift_id", *keys]).select("shift_id", *keys)
 
     def row_terms(sign: int) -> dict:
         s = F.lit(sign)
@@ -198,8 +206,9 @@ def health_deltas(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
             "completed_valued": s * F.col("_vn"),
         }
 
-    own = rows.select(*_health(**row_terms(1)))
+    own = rows.select(*keys, *_health(**row_terms(1)))
     pairs = keyed.join(cancels, "shift_id").select(
+        *keys,
         *_health(
             **row_terms(1),
             canceled_gsv=F.col("_val"),
@@ -209,14 +218,14 @@ def health_deltas(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
             problematic=F.col("_inc"),
         )
     )
-    matched = keyed.join(first_cancel, "shift_id").select(*_health(**row_terms(-1)))
-    posted = first_row.select(*_health(total_shifts_posted=F.lit(1)))
-    canceled = first_row.join(first_cancel, "shift_id").select(*_health(shifts_canceled=F.lit(1)))
+    matched = keyed.join(first_cancel, "shift_id").select(*keys, *_health(**row_terms(-1)))
+    posted = first_row.select(*keys, *_health(total_shifts_posted=F.lit(1)))
+    canceled = first_row.join(first_cancel, "shift_id").select(*keys, *_health(shifts_canceled=F.lit(1)))
     return own.unionByName(pairs).unionByName(matched).unionByName(posted).unionByName(canceled)
 
 
-def publish_health(totals: DataFrame) -> DataFrame:
-    """The health summary row from running totals; sums are NULL until a shift row has arrived."""
+def publish_health(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The health summary row (per ``keys``) from running totals; sums are NULL until a shift row has arrived."""
     any_rows = F.col("rows_paired") > 0
 
     def count(c: str) -> Column:
@@ -227,6 +236,7 @@ def publish_health(totals: DataFrame) -> DataFrame:
 
     assigned = count("shifts_assigned")
     return totals.select(
+        *keys,
         "total_shifts_posted",
         assigned.alias("shifts_assigned"),
         count("shifts_completed").alias("shifts_completed"),
@@ -260,3 +270,31 @@ def start_marketplace_health_monitor(
 
 def read_marketplace_health_monitor(spark: SparkSession, output: str) -> DataFrame:
     return sinks.read_snapshot(spark, _summary_path(output))
+
+
+def start_monthly_marketplace_health_monitor(
+    spark: SparkSession, shifts_path: str, cancels_path: str, checkpoint: str, output: str,
+    max_files: int | None = None, available_now: bool = True, interval: str = "1 minute",
+) -> StreamingQuery:
+    """The health summary per calendar month of shift start, kept current as shifts and cancels arrive.
+
+    Each batch's deltas are summed per month and added to the running totals,
+    a table of one row per month, so a batch's work grows with its own size
+    and the number of months, not with the history.
+    """
+    deltas = health_deltas(
+        read_log_stream(spark, shifts_path, "shift_log", max_files),
+        read_log_stream(spark, cancels_path, "cancel_log", max_files),
+        by_month=True,
+    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        summed = batch.groupBy("month").agg(*[F.sum(c).alias(c) for c in (*_COUNTS, *_MONEY)])
+        totals = _add_to_snapshot(batch.sparkSession, _totals_path(output), batch_id, summed, ["month"])
+        sinks.write_batch(publish_health(totals, ["month"]).coalesce(1), _summary_path(output), batch_id)
+
+    return _start(deltas, publish, checkpoint, "monthly_marketplace_health_monitor", available_now, interval)
+
+
+def read_monthly_marketplace_health_monitor(spark: SparkSession, output: str) -> DataFrame:
+    return sinks.read_snapshot(spark, _summary_path(output)).orderBy(F.asc_nulls_first("month"))

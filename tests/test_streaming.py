@@ -176,3 +176,18 @@ def test_marketplace_health_monitor(spark, odd, staged):
     want = PS.marketplace_health(read_table(spark, odd, "shift_log"), read_table(spark, odd, "cancel_log"))
     assert got.columns == want.columns
     assert_same_rows(got.collect(), want.collect(), want.columns)
+
+
+def test_monthly_marketplace_health_monitor(spark, odd, staged):
+    got = _run_in_two_parts(
+        spark,
+        odd,
+        staged,
+        "monthly_health",
+        ["shift_log", "cancel_log"],
+        ST.start_monthly_marketplace_health_monitor,
+        ST.read_monthly_marketplace_health_monitor,
+    )
+    want = PS.monthly_marketplace_health(read_table(spark, odd, "shift_log"), read_table(spark, odd, "cancel_log"))
+    assert got.columns == want.columns
+    assert_same_rows(got.collect(), want.collect(), want.columns)
