@@ -86,6 +86,11 @@ def cancel_financial_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 # Workers
 
 
+def worker_rebooking_after_cancel(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _logs(spark, data_dir)
+    return PC.worker_rebooking_after_cancel(t.cancels, t.bookings)
+
+
 def worker_cancel_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return PW.worker_cancel_frequency(read_table(spark, data_dir, "cancel_log"))
 

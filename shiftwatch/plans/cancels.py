@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftwatch.functions import buckets as B
 from shiftwatch.functions.flags import is_worker_cancel
-from shiftwatch.functions.rates import MONEY, mean, money, shift_value
+from shiftwatch.functions.rates import MONEY, mean, money, pct, round2, shift_value
 from shiftwatch.operators.distribution import histogram
 
 # Share of a shift's value the marketplace keeps.
@@ -80,3 +80,71 @@ def cancel_financial_impact(cancels: DataFrame, shifts: DataFrame, take_rate: st
         )
         .orderBy(F.desc("cancel_count"), F.asc_nulls_first("action"))
     )
+
+
+def latest_bookings_per_shift(bookings: DataFrame) -> DataFrame:
+    """Per shift: its latest booking, and its latest booking by a worker other than that one's.
+
+    Each is a struct of (created_at, lead_time, worker_id); among bookings made
+    at the same time the larger lead time wins.  Built from one row per shift
+    and worker (a partial aggregation), so a much-booked shift never gathers
+    its raw rows in one task.  Bookings without a shift, worker or time are
+    left out.
+    """
+    per_worker = (
+        bookings.where(F.col("shift_id").isNotNull() & F.col("worker_id").isNotNull() & F.col("created_at").isNotNull())
+        .groupBy("shift_id", "worker_id")
+        .agg(F.max(F.struct("created_at", "lead_time", "worker_id")).alias("_last"))
+    )
+    first = per_worker.groupBy("shift_id").agg(F.max("_last").alias("latest"))
+    second = (
+        per_worker.join(first, "shift_id")
+        .where(F.col("worker_id") != F.col("latest.worker_id"))
+        .groupBy("shift_id")
+        .agg(F.max("_last").alias("runner_up"))
+    )
+    return first.join(second, "shift_id", "left")
+
+
+def worker_rebooking_after_cancel(cancels: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Per notice band of worker cancels: how many were refilled by another worker, and how close to the start.
+
+    A cancel counts as refilled when the shift's latest booking by any worker
+    other than the cancelling one was made after the cancel; that booking is
+    the cover, and its lead time says how long before the start it came.
+    Cancels without a shift, worker or time cannot be judged: they count in
+    ``worker_cancels`` but not in ``judged_cancels``, the rate's denominator.
+    """
+    latest = latest_bookings_per_shift(bookings)
+    worker_cancels = cancels.where(is_worker_cancel()).select("shift_id", "worker_id", "created_at", "lead_time")
+    joined = worker_cancels.join(latest, "shift_id", "left")
+    cover = F.when(F.col("latest.worker_id") != F.col("worker_id"), F.col("latest")).otherwise(F.col("runner_up"))
+    judged = F.col("shift_id").isNotNull() & F.col("worker_id").isNotNull() & F.col("created_at").isNotNull()
+    flagged = joined.select(
+        B.CANCEL_NOTICE.label("lead_time").alias("notice_bucket"),
+        judged.alias("_judged"),
+        F.coalesce(judged & (cover["created_at"] > F.col("created_at")), F.lit(False)).alias("_refilled"),
+        cover["lead_time"].alias("_cover_lead"),
+    )
+    refill_lead = F.when(F.col("_refilled"), F.col("_cover_lead"))
+    grouped = flagged.groupBy("notice_bucket").agg(
+        F.count(F.lit(1)).alias("worker_cancels"),
+        F.count_if("_judged").alias("judged_cancels"),
+        F.count_if("_refilled").alias("refilled"),
+        round2(mean(refill_lead)).alias("avg_refill_lead_hours"),
+        F.count_if(F.col("_refilled") & (F.col("_cover_lead") < 24)).alias("refilled_under_24h"),
+    )
+    return (
+        grouped.select(
+            "notice_bucket",
+            "worker_cancels",
+            "judged_cancels",
+            "refilled",
+            pct("refilled", "judged_cancels").alias("refill_rate"),
+            "avg_refill_lead_hours",
+            "refilled_under_24h",
+        )
+        .withColumn("_o", B.CANCEL_NOTICE.order("notice_bucket"))
+        .orderBy("_o")
+        .drop("_o")
+    )

@@ -91,3 +91,39 @@ def test_empty_logs_give_zero_counts_and_null_sums(spark, logs):
     assert health == [(0, None, None, 0, None, None, None, None, None, None, None)]
     assert rows(PB.cancel_rate_by_booking_lead_time(bookings.limit(0), none_c)) == []
     assert rows(PF.facility_gmv_at_risk(none_c, none_s)) == [(0, None, None, None)]
+
+
+def test_refill_after_cancel_counts_only_later_bookings_by_others(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2023, 5, 1, 8, 0)
+    hour = dt.timedelta(hours=1)
+    bookings = spark.createDataFrame(
+        [
+            ("b1", "s1", "w1", t0, 48.0),             # the cancelling worker's own booking
+            ("b2", "s1", "w2", t0 + 3 * hour, 30.0),  # another worker after the cancel: the cover
+            ("b3", "s2", "w1", t0 + 5 * hour, 20.0),  # s2: only the cancelling worker rebooks
+            ("b4", "s3", "w2", t0 + 2 * hour, 10.0),  # s3: another worker at exactly the cancel time
+            ("b5", "s4", "w3", t0 + 4 * hour, 12.0),  # s4: runner-up cover by w3
+            ("b6", "s4", "w1", t0 + 6 * hour, 5.0),   # s4: latest booking is the canceller's own
+        ],
+        "action_id string, shift_id string, worker_id string, created_at timestamp, lead_time double",
+    )
+    cancels = spark.createDataFrame(
+        [
+            ("c1", "s1", "w1", "f", "WORKER_CANCEL", 40.0, t0 + 2 * hour),
+            ("c2", "s2", "w1", "f", "WORKER_CANCEL", 40.0, t0 + 2 * hour),
+            ("c3", "s3", "w1", "f", "WORKER_CANCEL", 40.0, t0 + 2 * hour),
+            ("c4", "s4", "w1", "f", "WORKER_CANCEL", 30.0, t0 + 2 * hour),
+            ("c5", None, "w1", "f", "WORKER_CANCEL", 30.0, t0),           # cannot be judged
+            ("c6", "s1", "w1", "f", "NO_CALL_NO_SHOW", -1.0, t0),         # not a worker cancel
+        ],
+        "action_id string, shift_id string, worker_id string, facility_id string, action string, "
+        "lead_time double, created_at timestamp",
+    )
+    rows = {r["notice_bucket"]: r.asDict() for r in PC.worker_rebooking_after_cancel(cancels, bookings).collect()}
+    assert rows["24-48 hours"] == {
+        "notice_bucket": "24-48 hours", "worker_cancels": 5, "judged_cancels": 4, "refilled": 2,
+        "refill_rate": 50.0, "avg_refill_lead_hours": 21.0, "refilled_under_24h": 1,
+    }
+    assert set(rows) == {"24-48 hours"}
