@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwatch.functions import buckets as B
+from shiftwatch.functions.flags import is_incident
 from shiftwatch.functions.rates import pct, ratio
 from shiftwatch.operators import outcomes as O
 from shiftwatch.operators.distribution import histogram, with_share
@@ -90,18 +91,29 @@ def cancel_rate_by_booking_window(bookings: DataFrame, cancels: DataFrame) -> Da
 
 
 def late_cancel_origin(bookings: DataFrame, cancels: DataFrame) -> DataFrame:
-    """Late or no-show cancels matched to bookings, per booking lead category."""
-    return origin_by_lead_category(booking_outcome_counts(bookings, cancels))
+    """Late or no-show cancels matched to bookings, per booking lead category.
+
+    On its own the report needs only the incident cancels: they are filtered
+    at the scan and counted per pair before an inner join with the bookings.
+    """
+    problem = O.cancel_counts(cancels.where(is_incident()), PAIR_KEYS)
+    matched = bookings.select(*PAIR_KEYS, "lead_time").join(problem, list(PAIR_KEYS), "inner")
+    return _origin(matched.select("lead_time", F.col(O.CANCELS).alias("_k")))
 
 
 def origin_by_lead_category(outcomes: DataFrame) -> DataFrame:
-    """Incident cancels paired with bookings, per lead category; categories without any are left out."""
+    """The same report from shared booking outcome counts; categories without incidents are left out."""
+    matched = outcomes.where(F.col(O.INCIDENTS) > 0).select("lead_time", F.col(O.INCIDENTS).alias("_k"))
+    return _origin(matched)
+
+
+def _origin(matched: DataFrame) -> DataFrame:
+    """Per lead category of ``matched`` (lead_time, ``_k`` incident cancels): count and share."""
     cat = B.BOOKING_LEAD_CATEGORY
     grouped = (
-        outcomes.where(F.col(O.INCIDENTS) > 0)
-        .withColumn("booking_lead_time_category", cat.label("lead_time"))
+        matched.withColumn("booking_lead_time_category", cat.label("lead_time"))
         .groupBy("booking_lead_time_category")
-        .agg(F.sum(O.INCIDENTS).alias("late_cancel_count"))
+        .agg(F.sum("_k").alias("late_cancel_count"))
     )
     return (
         with_share(grouped, "late_cancel_count", "pct_of_late_cancels")
