@@ -99,7 +99,7 @@ REPORTS: tuple[tuple[str, Report], ...] = (
 def report_inputs(logs: Logs, work_dir: str | None = None) -> Inputs:
     """The logs with the shared per-row outcome tables.
 
-    The outcome tables feed fourteen reports.  With ``work_dir`` each is
+    The outcome tables feed thirteen reports.  With ``work_dir`` each is
     computed once and written there as Parquet, then read back: the reports
     scan only the columns they use, adaptive execution sees real sizes, and the
     written table cuts the lineage, so a lost executor costs a re-read, not a
