@@ -42,3 +42,18 @@ def is_incident(action="action", lead_time="lead_time") -> Column:
 def is_true(c) -> Column:
     """Boolean flag where NULL counts as not true."""
     return F.coalesce(_col(c), F.lit(False))
+
+
+# Row filters.  In a ``where`` a NULL condition drops the row just as FALSE
+# does, so these keep exactly the rows the flags above mark, and, being plain
+# comparisons, they reach the Parquet scan as pushed filters.
+
+
+def worker_cancel_rows(action="action") -> Column:
+    """Filter keeping worker cancels."""
+    return _col(action) == F.lit(WORKER_CANCEL)
+
+
+def incident_rows(action="action", lead_time="lead_time") -> Column:
+    """Filter keeping incidents (late cancels and no-shows)."""
+    return (_col(action) == F.lit(NO_CALL_NO_SHOW)) | (_col(lead_time) < F.lit(LATE_NOTICE_HOURS))

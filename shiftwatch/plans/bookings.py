@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwatch.functions import buckets as B
-from shiftwatch.functions.flags import is_incident
+from shiftwatch.functions.flags import incident_rows
 from shiftwatch.functions.rates import pct, ratio
 from shiftwatch.operators import outcomes as O
 from shiftwatch.operators.distribution import histogram, with_share
@@ -96,7 +96,7 @@ def late_cancel_origin(bookings: DataFrame, cancels: DataFrame) -> DataFrame:
     On its own the report needs only the incident cancels: they are filtered
     at the scan and counted per pair before an inner join with the bookings.
     """
-    problem = O.cancel_counts(cancels.where(is_incident()), PAIR_KEYS)
+    problem = O.cancel_counts(cancels.where(incident_rows()), PAIR_KEYS)
     matched = bookings.select(*PAIR_KEYS, "lead_time").join(problem, list(PAIR_KEYS), "inner")
     return _origin(matched.select("lead_time", F.col(O.CANCELS).alias("_k")))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwatch.functions import buckets as B
-from shiftwatch.functions.flags import is_worker_cancel
+from shiftwatch.functions.flags import worker_cancel_rows
 from shiftwatch.functions.rates import MONEY, mean, money, pct, round2, shift_value
 from shiftwatch.operators.distribution import histogram
 
@@ -30,7 +30,7 @@ def cancel_severity_mix(cancels: DataFrame) -> DataFrame:
 def cancel_lead_time_histogram(cancels: DataFrame) -> DataFrame:
     """Worker cancels only, per notice bucket: count and share of worker cancels."""
     return histogram(
-        cancels.where(is_worker_cancel()),
+        cancels.where(worker_cancel_rows()),
         B.CANCEL_NOTICE.label("lead_time"),
         B.CANCEL_NOTICE.order("lead_time_bucket"),
         "lead_time_bucket",
@@ -116,7 +116,7 @@ def worker_rebooking_after_cancel(cancels: DataFrame, bookings: DataFrame) -> Da
     ``worker_cancels`` but not in ``judged_cancels``, the rate's denominator.
     """
     latest = latest_bookings_per_shift(bookings)
-    worker_cancels = cancels.where(is_worker_cancel()).select("shift_id", "worker_id", "created_at", "lead_time")
+    worker_cancels = cancels.where(worker_cancel_rows()).select("shift_id", "worker_id", "created_at", "lead_time")
     joined = worker_cancels.join(latest, "shift_id", "left")
     cover = F.when(F.col("latest.worker_id") != F.col("worker_id"), F.col("latest")).otherwise(F.col("runner_up"))
     judged = F.col("shift_id").isNotNull() & F.col("worker_id").isNotNull() & F.col("created_at").isNotNull()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwatch.functions import buckets as B
-from shiftwatch.functions.flags import is_incident, is_late, is_ncns, is_true
+from shiftwatch.functions.flags import incident_rows, is_late, is_ncns, is_true
 from shiftwatch.functions.rates import MONEY, money, pct, shift_value
 from shiftwatch.operators import outcomes as O
 from shiftwatch.operators.ranking import top_k_with_shares
@@ -26,7 +26,7 @@ TOP_N = 50
 
 
 def incidents(cancels: DataFrame) -> DataFrame:
-    return cancels.where(is_incident())
+    return cancels.where(incident_rows())
 
 
 def facility_incident_frequency(cancels: DataFrame, shifts: DataFrame) -> DataFrame:

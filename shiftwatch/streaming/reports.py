@@ -21,7 +21,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shiftwatch.functions import buckets as B
 from shiftwatch.functions.flags import is_incident, is_late, is_ncns
-from shiftwatch.functions.rates import pct
 from shiftwatch.operators.distribution import with_share
 from shiftwatch.operators.versions import latest_version
 from shiftwatch.sources.schemas import SHIFT_LOG

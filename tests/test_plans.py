@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftwatch.plans import bookings as PB
+from shiftwatch.plans import cancels as PC
 from shiftwatch.plans import facilities as PF
 from shiftwatch.plans import quality as PQ
 from shiftwatch.plans import shifts as PS
@@ -71,7 +72,9 @@ def test_histogram_scan_reads_one_column(logs):
 
 def test_filters_reach_the_scan(logs):
     text = plan_text(PF.top_facilities_by_incidents(logs.cancels))
-    assert "PushedFilters: [IsNotNull(facility_id)" in text
+    assert "PushedFilters: [Or(EqualTo(action,NO_CALL_NO_SHOW),LessThan(lead_time,24.0)), IsNotNull(facility_id)]" in text
+    text = plan_text(PC.worker_rebooking_after_cancel(logs.cancels, logs.bookings))
+    assert "EqualTo(action,WORKER_CANCEL)" in text
 
 
 def test_histogram_counts_add_up(logs):
