@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwatch.functions import buckets as B
-from shiftwatch.functions.flags import incident_rows, is_late, is_ncns, is_true
+from shiftwatch.functions.flags import incident_rows, is_late, is_ncns
 from shiftwatch.functions.rates import MONEY, money, pct, shift_value
 from shiftwatch.operators import outcomes as O
 from shiftwatch.operators.ranking import top_k_with_shares
@@ -63,7 +63,7 @@ def affected_facilities(cancels: DataFrame, min_incidents: int = MIN_INCIDENTS)
 def completed_value(shifts: DataFrame) -> DataFrame:
     """Per shift facility, over verified rows: completed value (NULL products skipped) and rows."""
     return (
-        shifts.where(is_true("verified"))
+        shifts.where(F.col("verified"))
         .groupBy("facility_id")
         .agg(F.sum(shift_value()).alias("completed_gmv"), F.count(F.lit(1)).alias("completed_shifts"))
     )
