@@ -5,11 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shiftwatch.llm.line_dedup import without_repeated_lines
+from shiftwatch.llm.main_text import main_texts
 from shiftwatch.llm.mixing import mixing_plan
 from shiftwatch.llm.near_duplicates import near_duplicate_groups
+from shiftwatch.llm.neighbours import nearest_neighbours
 from shiftwatch.llm.packing import pack_documents
 from shiftwatch.llm.quality import fit_quality, score_quality
-
+from shiftwatch.llm.token_counts import token_counts
+from shiftwatch.llm.url_rules import BLOCKED_WORDS, judge_urls, place_rule, word_rule
+
+#: Hosts with the start of a path, and what becomes of addresses there.
+PLACE_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
 GOOD_FROM = 0.3
 
 
@@ -66,3 +78,24 @@ def lines_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each document go because an earlier document holds them, and a digest of the rest."""
     cleaned = without_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    return token_counts(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without what surrounds it."""
+    return main_texts(_table(spark, data_dir, "pages")).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by place rules first and blocked words second."""
+    rules = [place_rule(place, verdict) for place, verdict in PLACE_RULES.items()] + [word_rule(w) for w in BLOCKED_WORDS]
+    return judge_urls(_table(spark, data_dir, "pages"), rules)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all vectors for every vector whose id is divisible by 20."""
+    return nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
