@@ -26,10 +26,6 @@ def is_ncns(action="action") -> Column:
     return F.coalesce(_col(action) == F.lit(NO_CALL_NO_SHOW), F.lit(False))
 
 
-def is_worker_cancel(action="action") -> Column:
-    return F.coalesce(_col(action) == F.lit(WORKER_CANCEL), F.lit(False))
-
-
 def is_late(lead_time="lead_time") -> Column:
     return F.coalesce(_col(lead_time) < F.lit(LATE_NOTICE_HOURS), F.lit(False))
 

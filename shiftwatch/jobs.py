@@ -241,6 +241,11 @@ def facility_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return PF.facility_scorecard(t.shifts, t.cancels)
 
 
+def facility_booking_window_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _logs(spark, data_dir)
+    return PF.facility_booking_window_impact(t.shifts, t.bookings, t.cancels)
+
+
 def facility_retention_value(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _logs(spark, data_dir)
     return PF.facility_retention_value(t.cancels, t.shifts)
@@ -298,9 +303,9 @@ def upsert_shift_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shifts = read_table(spark, data_dir, "shift_log")
     raw = read_table(spark, data_dir, "shift_extract")
-    write_version(X.quarantined_rows(raw), output_dir(spark, data_dir, "shift_extract_quarantine"))
-    merged = PT.upsert_shift_extract(shifts, raw)
     fingerprint = input_fingerprint(spark, shifts, raw, extra="upsert_shift_extract")
+    write_version(X.quarantined_rows(raw), output_dir(spark, data_dir, "merged_extract_quarantine"), fingerprint)
+    merged = PT.upsert_shift_extract(shifts, raw)
     return write_and_read(merged, output_dir(spark, data_dir, "merged_shift_state"), fingerprint)
 
 

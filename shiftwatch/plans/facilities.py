@@ -8,6 +8,8 @@ facility.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,17 +75,17 @@ def facility_retention_value(
     cancels: DataFrame, shifts: DataFrame, churn_premium: str = CHURN_PREMIUM, take_rate: str = TAKE_RATE
 ) -> DataFrame:
     """Per affected facility with completed work: completed value and the value and revenue at churn risk."""
-    premium = F.lit(churn_premium).cast("decimal(10,4)")
-    rate = F.lit(take_rate).cast("decimal(10,4)")
+    # One exact constant and few enough digits that the product keeps all of them.
+    premium, revenue = F.lit(Decimal(churn_premium)), F.lit(Decimal(churn_premium) * Decimal(take_rate))
     joined = affected_facilities(cancels).join(completed_value(shifts), "facility_id", "inner")
-    gmv = F.col("completed_gmv").cast(MONEY)
+    gmv = F.col("completed_gmv").cast("decimal(28,8)")
     return joined.select(
         "facility_id",
         "incident_count",
         money(gmv).alias("completed_gmv"),
         money(gmv * premium).alias("gmv_at_churn_risk"),
-        money(gmv * premium * rate).alias("net_revenue_at_risk"),
-    ).orderBy(F.desc("incident_count"), "facility_id")
+        money(gmv * revenue).alias("net_revenue_at_risk"),
+    )
 
 
 def facility_gmv_at_risk(cancels: DataFrame, shifts: DataFrame) -> DataFrame:
@@ -206,10 +208,13 @@ def facility_incident_trend(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
     over a month number per facility, so a calendar month without shift
     starts counts as zero incidents; each facility has one row per active
     month, so a window partition stays small whatever the facility's volume.
+    In the log's first month there is nothing to compare with: the comparison is NULL.
     """
     months = facility_months(shifts, cancels).withColumn("_m", F.year("month") * 12 + F.month("month"))
     by_month = Window.partitionBy("facility_id").orderBy("_m")
-    previous = F.coalesce(F.sum("incidents").over(by_month.rangeBetween(-1, -1)), F.lit(0))
+    start = shifts.agg(F.min(F.trunc(F.to_date("start_ts"), "month"))).scalar()
+    before = F.coalesce(F.sum("incidents").over(by_month.rangeBetween(-1, -1)), F.lit(0))
+    previous = F.when(F.col("month") > start, before)
     return (
         months.withColumn("prev_month_incidents", previous)
         .select(
@@ -222,5 +227,61 @@ def facility_incident_trend(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
             F.sum("incidents").over(by_month.rangeBetween(-2, 0)).alias("incidents_3_months"),
             (F.col("incidents") > F.col("prev_month_incidents")).alias("rising"),
         )
-        .orderBy("facility_id", "month")
+    )
+
+
+# Hours ahead of the start from which a shift could be booked under the rule examined.
+MIN_WINDOW_HOURS = 6
+
+
+def facility_booking_window_impact(
+    shifts: DataFrame, bookings: DataFrame, cancels: DataFrame, hours: int = MIN_WINDOW_HOURS
+) -> DataFrame:
+    """Per facility, what a minimum booking window would have prevented and what it would have cost.
+
+    Bookings under ``hours`` ahead would have been blocked.  Those that ended in an
+    incident are the gain; worked shifts whose worker booked them only so late are
+    the price.  Bookings are reduced to one row per shift and worker before any join.
+    """
+    newest = (
+        shifts.where(F.col("shift_id").isNotNull() & F.col("facility_id").isNotNull())
+        .groupBy("shift_id", "updated_at")
+        .agg(F.min("facility_id").alias("facility_id"))
+        .groupBy("shift_id")
+        .agg(F.max(F.struct("updated_at", "facility_id")).alias("_newest"))
+        .select("shift_id", "_newest.facility_id")
+    )
+    pair = ["shift_id", "worker_id"]
+    booked = (
+        bookings.where(F.col("shift_id").isNotNull())
+        .groupBy(*pair)
+        .agg(F.count(F.lit(1)).alias("bookings"), F.count_if(F.col("lead_time") < hours).alias("blocked"))
+    )
+    problems = incidents(cancels).select(*pair).distinct().withColumn("problem", F.lit(1))
+    worked = shifts.where("verified").select(*pair).distinct().withColumn("worked", F.lit(True))
+    only_blocked = F.col("worked") & (F.col("blocked") == F.col("bookings"))
+    problem = F.coalesce("problem", F.lit(0))
+    per_shift = (
+        booked.join(problems, pair, "left")
+        .join(worked, pair, "left")
+        .groupBy("shift_id")
+        .agg(
+            F.sum("bookings").alias("bookings"),
+            F.sum("blocked").alias("blocked_bookings"),
+            F.sum(problem * F.col("bookings")).alias("problematic_bookings"),
+            F.sum(problem * F.col("blocked")).alias("problematic_blocked"),
+            F.max(F.coalesce(only_blocked, F.lit(False)).cast("long")).alias("lost_shifts"),
+        )
+    )
+    counts = ("bookings", "blocked_bookings", "problematic_bookings", "problematic_blocked", "lost_shifts")
+    per_facility = per_shift.join(newest, "shift_id").groupBy("facility_id").agg(*[F.sum(c).alias(c) for c in counts])
+    return per_facility.select(
+        "facility_id",
+        "bookings",
+        "blocked_bookings",
+        pct("blocked_bookings", "bookings").alias("pct_blocked"),
+        "problematic_bookings",
+        "problematic_blocked",
+        pct("problematic_blocked", "problematic_bookings").alias("pct_problematic_blocked"),
+        "lost_shifts",
     )

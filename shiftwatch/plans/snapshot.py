@@ -18,6 +18,7 @@ import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +94,19 @@ REPORTS: tuple[tuple[str, Report], ...] = (
     ("facility_retention_value", lambda t: PF.facility_retention_value(t.cancels, t.shifts)),
     ("top_facilities_by_incidents", lambda t: PF.top_facilities_by_incidents(t.cancels)),
     ("facility_month_activity", lambda t: PF.facility_month_activity(t.shifts, t.cancels)),
+    (
+        "facility_churn_by_exposure",
+        lambda t: PF.facility_churn_by_exposure(PF.facility_month_activity(t.shifts, t.cancels)),
+    ),
+    (
+        "facility_booking_window_impact",
+        lambda t: PF.facility_booking_window_impact(t.shifts, t.bookings, t.cancels),
+    ),
+    ("cancel_notice_by_worker_tenure", lambda t: PW.cancel_notice_by_worker_tenure(t.bookings, t.shifts, t.cancels)),
+    ("worker_rebooking_after_cancel", lambda t: PC.worker_rebooking_after_cancel(t.cancels, t.bookings)),
+    ("repeat_cancel_pairs", lambda t: PW.repeat_cancel_pairs(t.cancels, t.bookings)),
+    ("lead_time_quantiles", lambda t: PB.lead_time_quantiles(t.bookings, t.cancels)),
+    ("facility_incident_trend", lambda t: PF.facility_incident_trend(t.shifts, t.cancels)),
 )
 
 
@@ -132,7 +146,7 @@ def shared_work_dir(spark: SparkSession, base: str) -> str:
 
 def pin(df: DataFrame, table: str) -> DataFrame:
     """Re-read exactly the files ``df`` reads now."""
-    files = df.inputFiles()
+    files = [unquote(f) for f in df.inputFiles()]
     schema = SCHEMAS[table]
     if not files:
         return df
@@ -143,6 +157,14 @@ def pin(df: DataFrame, table: str) -> DataFrame:
 CONCURRENT_REPORTS = 4
 
 
+def _require_rows(spark: SparkSession, quality_report: str) -> None:
+    """Stop the run if validation found a log without any rows: its reports would mislead."""
+    rows = spark.read.parquet(quality_report).groupBy("table_name").agg(F.max("row_count").alias("n"))
+    empty = [r["table_name"] for r in rows.where("coalesce(n, 0) = 0").collect()]
+    if empty:
+        raise ValueError(f"no rows in {', '.join(sorted(empty))}; no report was written")
+
+
 def write_snapshot(spark: SparkSession, logs: Logs, root: str, stamp: str) -> DataFrame:
     """Validate, write every report under ``root/version-<stamp>`` and commit it; return the manifest."""
     pinned = Logs(
@@ -162,35 +184,31 @@ def write_snapshot(spark: SparkSession, logs: Logs, root: str, stamp: str) -> Da
         ),
         ("validation", "orphan_events", PQ.orphan_events(pinned.shifts, pinned.bookings, pinned.cancels)),
     ]
-    work_dir = shared_work_dir(spark, base)
-    inputs = report_inputs(pinned, work_dir)
-    steps += [("report", name, build(inputs)) for name, build in REPORTS]
+
     def write(position: int, kind: str, name: str, df: DataFrame) -> tuple:
         path = f"{base}/{name}"
         df.write.mode("overwrite").parquet(path)
         return (position, kind, name, path, spark.read.parquet(path).count())
 
-    # Validation, then the flagship, in order; the rest concurrently.
-    head = 3
-    written = [write(i + 1, *step) for i, step in enumerate(steps[:head])]
-    with ThreadPoolExecutor(max_workers=CONCURRENT_REPORTS) as pool:
-        futures = [pool.submit(write, head + i + 1, *step) for i, step in enumerate(steps[head:])]
-        written += [f.result() for f in futures]
+    written = [write(i + 1, *step) for i, step in enumerate(steps)]
+    _require_rows(spark, f"{base}/data_quality_report")
+    work_dir = shared_work_dir(spark, base)
+    try:
+        inputs = report_inputs(pinned, work_dir)
+        reports = [(len(written) + i, "report", name, build(inputs)) for i, (name, build) in enumerate(REPORTS, 1)]
+        # The flagship first, the rest concurrently.
+        written.append(write(*reports[0]))
+        with ThreadPoolExecutor(max_workers=CONCURRENT_REPORTS) as pool:
+            written += pool.map(lambda report: write(*report), reports[1:])
+    finally:
+        # The shared intermediates were made by this run; nothing else reads them.
+        work, work_fs = _fs(spark, work_dir)
+        work_fs.delete(work, True)
     manifest = spark.createDataFrame(
         written, "position int, kind string, report string, path string, row_count long"
     )
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{base}/_manifest")
     marker, fs = _fs(spark, f"{base}/{COMMIT_MARKER}")
     fs.create(marker, True).close()
-    # The shared intermediates were made by this run; the snapshot no longer needs them.
-    work, work_fs = _fs(spark, work_dir)
-    work_fs.delete(work, True)
     return spark.read.parquet(f"{base}/_manifest").orderBy("position")
 
-
-def manifest_columns() -> list[str]:
-    return ["position", "kind", "report", "path", "row_count"]
-
-
-def rows_by_report(manifest: DataFrame) -> DataFrame:
-    return manifest.select(*[F.col(c) for c in manifest_columns()])

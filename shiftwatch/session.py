@@ -14,19 +14,26 @@ import os
 from pyspark.sql import SparkSession
 
 APP_FOLDER = "shiftwatch"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def build_session(app_name: str = "shiftwatch", master: str | None = None, partitions: int = 8) -> SparkSession:
-    """A session configured for these jobs: adaptive execution on, UI off, zone-free times."""
+def build_session(app_name: str = "shiftwatch", master: str | None = None, partitions: int | None = None) -> SparkSession:
+    """A session configured for these jobs: adaptive execution on, UI off, zone-free times.
+
+    The submitted number of shuffle partitions stays unless ``partitions`` is given.
+    Streams keep their state in RocksDB, on disk, so it may outgrow executor memory.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(partitions))
     return (
-        builder.config("spark.sql.shuffle.partitions", str(partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.timestampType", "TIMESTAMP_NTZ")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )

@@ -34,7 +34,7 @@ def parse_timestamp(text: Column) -> Column:
     """Zone-free timestamp from strict 'YYYY-MM-DD HH:MM:SS' text; NULL if malformed or not a real date."""
     parts = [F.regexp_extract(text, TIMESTAMP_TEXT, i).cast("int") for i in range(1, 7)]
     return F.when(
-        text.rlike(TIMESTAMP_TEXT),
+        text.rlike(TIMESTAMP_TEXT) & (parts[5] < 60),
         F.try_make_timestamp_ntz(*parts[:5], parts[5].cast("decimal(16,6)")),
     )
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,13 +48,17 @@ def latest_path(spark: SparkSession, path: str) -> str | None:
 
 
 def input_fingerprint(spark: SparkSession, *frames: DataFrame, extra: str = "") -> str:
-    """Fingerprint of the files behind ``frames`` (path, size and modification time)."""
+    """Fingerprint of the files behind ``frames`` (path, size and modification time), listed folder by folder."""
     h = hashlib.sha1(extra.encode("utf-8"))
     for df in frames:
-        for f in sorted(df.inputFiles()):
-            p, fs = _fs(spark, f)
-            st = fs.getFileStatus(p)
-            h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}\n".encode("utf-8"))
+        files = {unquote(f) for f in df.inputFiles()}
+        names = {f.rpartition("/")[2] for f in files}
+        for folder in sorted({f.rpartition("/")[0] for f in files}):
+            p, fs = _fs(spark, folder)
+            found = [(s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p)]
+            for path, size, changed in sorted(found):
+                if path.rpartition("/")[2] in names:
+                    h.update(f"{path}|{size}|{changed}\n".encode("utf-8"))
     return h.hexdigest()[:16]
 
 

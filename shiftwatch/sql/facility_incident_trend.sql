@@ -4,14 +4,16 @@ WITH rows_ AS (
             WHERE c.shift_id = s.shift_id AND (c.action = 'NO_CALL_NO_SHOW' OR c.lead_time < 24)) AS inc
     FROM shift_log s
     WHERE s.facility_id IS NOT NULL AND s.start_ts IS NOT NULL
+), rows_all AS (
+    SELECT CAST(date_trunc('month', start_ts) AS DATE) AS month FROM shift_log
 ), fm AS (
     SELECT facility_id, month, count(DISTINCT shift_id) AS shifts, CAST(sum(inc) AS BIGINT) AS incidents
     FROM rows_ GROUP BY facility_id, month
 ), trend AS (
     SELECT f.facility_id, f.month, f.shifts, f.incidents,
-           CAST(coalesce((SELECT sum(p.incidents) FROM fm p
+           CASE WHEN f.month > (SELECT min(month) FROM rows_all) THEN CAST(coalesce((SELECT sum(p.incidents) FROM fm p
                           WHERE p.facility_id = f.facility_id
-                            AND p.month = CAST(f.month - INTERVAL 1 MONTH AS DATE)), 0) AS BIGINT)
+                            AND p.month = CAST(f.month - INTERVAL 1 MONTH AS DATE)), 0) AS BIGINT) END
                AS prev_month_incidents,
            CAST((SELECT sum(p.incidents) FROM fm p
                  WHERE p.facility_id = f.facility_id

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,9 @@ from pyspark.sql import functions as F
 from shiftwatch import jobs
 from shiftwatch.plans import models as PM
 from shiftwatch.plans import profiles as PP
+from shiftwatch.plans import workers as PW
 from shiftwatch.sources.logs import load_logs
+from shiftwatch.sources.schemas import CANCEL_LOG, SHIFT_LOG
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +88,34 @@ def test_facility_churn_risk_is_a_probability_per_facility(logs):
     rows = risk.collect()
     assert len({r.facility_id for r in rows}) == len(rows)
     assert all(0.0 <= r.churn_risk <= 1.0 for r in rows)
+
+
+def test_churn_is_learnt_where_incidents_drive_facilities_away(spark):
+    """Made-up logs in which a facility with many incidents posts nothing from the next month on."""
+    shifts, cancels = [], []
+    for f in range(160):
+        leaves = f % 8
+        for month in range(1, 7):
+            if leaves and month > leaves:
+                break
+            for day in range(1, 5):
+                shift = f"{f}-{month}-{day}"
+                start = dt.datetime(2023, month, 7 * day)
+                shifts.append((shift, "w", f"f{f}", start, "AM", 20.0, 8.0, True, False, start))
+                if month == leaves or (f + month) % 9 == 0 and day == 1:
+                    cancels.append((shift, shift, "w", f"f{f}", "NO_CALL_NO_SHOW", 1.0, start))
+    shifts.append(("end", "w", "f0", dt.datetime(2023, 7, 1), "AM", 20.0, 8.0, True, False, None))
+    shifts, cancels = spark.createDataFrame(shifts, SHIFT_LOG), spark.createDataFrame(cancels, CANCEL_LOG)
+    labels = PM.facility_month_features(shifts, cancels).groupBy("month").agg(F.count("label").alias("n")).collect()
+    assert all((r.n > 0) == (r.month < dt.date(2023, 6, 1)) for r in labels)
+    assert PM.facility_churn_risk(shifts, cancels).first().model_test_auc > 0.8
+    quiet = PM.facility_churn_risk(shifts.where("start_ts < '2023-02-01'"), cancels).collect()
+    assert quiet and all(r.churn_risk is None and r.model_test_auc is None for r in quiet)
+
+
+def test_segments_count_late_no_shows_once(logs):
+    segments = PM.worker_reliability_segments(logs.bookings, logs.cancels)
+    outcomes = PW.worker_outcomes(logs.bookings, logs.cancels).where("shifts_booked > 0")
+    assert segments.agg(F.sum("incidents")).first()[0] == outcomes.agg(F.sum("incident_count")).first()[0]
+    both = outcomes.agg(F.sum(F.col("ncns_count") + F.col("late_cancel_count"))).first()[0]
+    assert segments.agg(F.sum("incidents")).first()[0] < both

@@ -127,3 +127,31 @@ def test_refill_after_cancel_counts_only_later_bookings_by_others(spark):
         "refill_rate": 50.0, "avg_refill_lead_hours": 21.0, "refilled_under_24h": 1,
     }
     assert set(rows) == {"24-48 hours"}
+
+
+def test_net_revenue_is_rounded_once(spark):
+    """A sum whose product with both rates lies just under half a cent."""
+    shifts = X.shifts(spark).limit(0).union(
+        spark.sql(
+            "SELECT 's', 'w', 'f', timestamp_ntz'2023-05-01', 'AM', 1000004.1866D, 1.0D, true, false, timestamp_ntz'2023-05-01'"
+        )
+    )
+    late = "SELECT 'a', 's', 'w', 'f', 'NO_CALL_NO_SHOW', 1.0D, timestamp_ntz'2023-05-01'"
+    cancels = X.cancels(spark).limit(0).union(spark.sql(f"{late} UNION ALL {late}"))
+    assert PF.facility_retention_value(cancels, shifts).first().net_revenue_at_risk == 41800.17
+
+
+def test_seconds_end_at_59(spark):
+    from pyspark.sql import functions as F
+
+    from shiftwatch.sources.extract import parse_timestamp
+
+    texts = spark.createDataFrame([("2023-05-01 07:00:59",), ("2023-05-01 07:00:60",)], "t string")
+    assert [r[0] is None for r in texts.select(parse_timestamp(F.col("t"))).collect()] == [False, True]
+
+
+def test_submitted_partition_count_is_kept(spark):
+    from shiftwatch.session import build_session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert build_session().conf.get("spark.sql.shuffle.partitions") == before
