@@ -76,8 +76,12 @@ class QualityModel:
 def fit_positive_unlabelled(features: np.ndarray, good: np.ndarray, prior: float) -> QualityModel:
     """Fit on rows of which those marked ``good`` are trusted; all rows count as unlabelled."""
     centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-2
-    x = np.clip((features - centre) / scale, -8, 8)
-    x = np.hstack([x, np.ones((len(x), 1))]).astype(np.float32)
+    # Filled in place: the sample is the largest thing that the driver holds.
+    x = np.ones((len(features), features.shape[1] + 1), np.float32)
+    inputs = x[:, :-1]
+    np.subtract(features, centre, out=inputs)
+    np.divide(inputs, scale, out=inputs)
+    np.clip(inputs, -8, 8, out=inputs)
     p, w = x[good], np.zeros(x.shape[1], np.float32)
     ridge = np.full_like(w, RIDGE)
     ridge[-1], prior = 0, np.float32(prior)
@@ -125,7 +129,7 @@ def fit_quality(
     if not (quality == 1).any():
         return None
     prior = float((quality == 1).sum() / (~np.isnan(quality)).sum())
-    features = np.frombuffer(b"".join(rows["features"]), np.float32).reshape(-1, FEATURES)
+    features = np.frombuffer(b"".join(rows.pop("features")), np.float32).reshape(-1, FEATURES)
     return fit_positive_unlabelled(features, quality == 1, prior)
 
 
