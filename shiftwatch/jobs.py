@@ -9,7 +9,9 @@ report as a lazy DataFrame for the caller to collect or write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shiftwatch.plans import bookings as PB
 from shiftwatch.plans import cancels as PC
@@ -436,30 +438,41 @@ def streaming_monthly_marketplace_health(spark: SparkSession, data_dir: str) ->
 # scoring job can use it without the cancel log.
 
 
-def _model_dir(spark: SparkSession, data_dir: str) -> str:
-    return output_dir(spark, data_dir, "late_cancel_risk_model")
+def _risk_model_state(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Where the risk model is saved, and the fingerprint of the logs it must have been fitted for."""
+    logs = [read_table(spark, data_dir, name) for name in ("booking_log", "shift_log")]
+    return output_dir(spark, data_dir, "late_cancel_risk_model"), input_fingerprint(spark, *logs)
 
 
 def late_cancel_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the booking late-cancel risk model; return its terms and held-out metrics."""
+    """Fit and save the booking late-cancel risk model; return its terms and held-out metrics.
+
+    Scoring finds the model through the ``saved`` table, written last: a run stopped
+    half-way leaves the earlier model in use.
+    """
     t = _logs(spark, data_dir)
+    path, fingerprint = _risk_model_state(spark, data_dir)
     model, metrics = PM.fit_late_cancel_risk(t.bookings, t.cancels, t.shifts)
-    path = _model_dir(spark, data_dir)
-    model.write().overwrite().save(f"{path}/pipeline")
-    summary = PM.late_cancel_risk_summary(model, metrics, t.bookings, t.shifts)
-    return write_and_read(summary, f"{path}/summary")
+    pipeline = f"{path}/pipeline-{uuid.uuid4().hex}"
+    model.write().save(pipeline)
+    summary = write_and_read(PM.late_cancel_risk_summary(model, metrics, t.bookings, t.shifts), f"{path}/summary")
+    saved = summary.select("base_rate", F.lit(pipeline).alias("pipeline"), F.lit(fingerprint).alias("fitted_for"))
+    write_version(saved.limit(1), f"{path}/saved")
+    return summary
 
 
 def late_cancel_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every booking with the saved risk model (fitting it first if none is saved)."""
+    """Score every booking with the risk model saved for these logs, fitting it first if there is none."""
     from pyspark.ml import PipelineModel
 
-    path = _model_dir(spark, data_dir)
-    if latest_path(spark, f"{path}/summary") is None:
+    path, fingerprint = _risk_model_state(spark, data_dir)
+    known = latest_path(spark, f"{path}/saved")
+    if known is None or read_latest(spark, f"{path}/saved").first()["fitted_for"] != fingerprint:
         late_cancel_risk_model(spark, data_dir)
-    model = PipelineModel.load(f"{path}/pipeline")
-    base_rate = read_latest(spark, f"{path}/summary").select("base_rate").limit(1).scalar()
-    return PM.score_bookings(model, read_table(spark, data_dir, "booking_log"), read_table(spark, data_dir, "shift_log"), base_rate)
+    saved = read_latest(spark, f"{path}/saved").first()
+    model = PipelineModel.load(saved["pipeline"])
+    bookings, shifts = (read_table(spark, data_dir, name) for name in ("booking_log", "shift_log"))
+    return PM.score_bookings(model, bookings, shifts, saved["base_rate"])
 
 
 def facility_churn_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -475,7 +488,6 @@ def worker_reliability_segments(spark: SparkSession, data_dir: str) -> DataFrame
 def run_reliability_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the logs, then write every report as one committed snapshot; return its manifest."""
     import time
-    import uuid
 
     from shiftwatch.plans.snapshot import write_snapshot
 

@@ -12,8 +12,10 @@ from shiftwatch import jobs
 from shiftwatch.plans import models as PM
 from shiftwatch.plans import profiles as PP
 from shiftwatch.plans import workers as PW
+from shiftwatch.session import output_dir
 from shiftwatch.sources.logs import load_logs
 from shiftwatch.sources.schemas import CANCEL_LOG, SHIFT_LOG
+from shiftwatch.sources.tables import committed_versions
 
 
 @pytest.fixture(scope="module")
@@ -119,3 +121,12 @@ def test_segments_count_late_no_shows_once(logs):
     assert segments.agg(F.sum("incidents")).first()[0] == outcomes.agg(F.sum("incident_count")).first()[0]
     both = outcomes.agg(F.sum(F.col("ncns_count") + F.col("late_cancel_count"))).first()[0]
     assert segments.agg(F.sum("incidents")).first()[0] < both
+
+
+def test_scoring_reuses_the_model_saved_for_the_same_logs(spark, sf001):
+    first = jobs.late_cancel_risk_scores(spark, sf001)
+    saved = output_dir(spark, sf001, "late_cancel_risk_model") + "/saved"
+    versions = committed_versions(spark, saved)
+    second = jobs.late_cancel_risk_scores(spark, sf001)
+    assert committed_versions(spark, saved) == versions
+    assert first.exceptAll(second).isEmpty() and first.count() == second.count()
