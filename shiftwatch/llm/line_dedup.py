@@ -51,7 +51,9 @@ class LineRuns:
 
     def _write(self, run: DataFrame, level: int) -> None:
         table = f"{self.name}_{uuid.uuid4().hex}"
-        run.write.format("parquet").bucketBy(self.buckets, "h1").sortBy("h1", "h2").saveAsTable(table)
+        # One task per bucket: otherwise every task writes a file into each bucket.
+        dealt = run.repartition(self.buckets, "h1")
+        dealt.write.format("parquet").bucketBy(self.buckets, "h1").sortBy("h1", "h2").saveAsTable(table)
         while len(self.levels) <= level:
             self.levels.append([])
         self.levels[level].append(table)
