@@ -76,17 +76,22 @@ class LineRuns:
         self.levels = [[]]
 
 
-def _repeats(lines: DataFrame, runs: LineRuns, scratch: Scratch) -> DataFrame:
-    """Lines of one batch whose key an earlier document holds; adds the batch's run."""
-    first = lines.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"))
-    known = first.withColumn("is_new", F.lit(True))
+def _repeated_keys(lines: DataFrame, runs: LineRuns, scratch: Scratch) -> DataFrame:
+    """Keys of one batch that lose lines, with the document that keeps them, if it is in this batch.
+
+    Adds the batch's run.
+    """
+    found = lines.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    known = found.withColumn("is_new", F.lit(True))
     for run in runs.tables():
         known = known.join(run.select("h1", "h2", F.lit(True).alias("seen")), ["h1", "h2"], "left").select(
-            "h1", "h2", "first", (F.col("is_new") & F.col("seen").isNull()).alias("is_new")
+            "h1", "h2", "first", "last", (F.col("is_new") & F.col("seen").isNull()).alias("is_new")
         )
     known = scratch.save(known, "keys")
     runs.add(known.where("is_new").select("h1", "h2", "first"))
-    return lines.join(known, ["h1", "h2"]).where("NOT is_new OR doc_id > first").select("doc_id", "line")
+    return known.where("NOT is_new OR first < last").select(
+        "h1", "h2", F.when(F.col("is_new"), F.col("first")).alias("keeper")
+    )
 
 
 def without_repeated_lines(
@@ -129,14 +134,18 @@ def without_repeated_lines(
         "lines",
         partition_by="batch",
     )
-    dropped = [
-        scratch.save(_repeats(lines.where(F.col("batch") == i), own_runs, scratch), "dropped")
+    repeated = [
+        _repeated_keys(lines.where(F.col("batch") == i), own_runs, scratch).withColumn("batch", F.lit(i))
         for i in range(len(bounds) + 1)
     ]
     if runs is None:
         own_runs.drop()
+    # Most keys occur once, so the repeated ones are few beside the lines.
+    dropped = lines.join(reduce(DataFrame.union, repeated), ["batch", "h1", "h2"]).where(
+        "keeper IS NULL OR doc_id > keeper"
+    )
     marks = (
-        reduce(DataFrame.union, dropped)
+        dropped
         .groupBy("doc_id", F.floor(F.col("line") / 64).cast("int").alias("block"))
         .agg(F.bit_or(F.expr("shiftleft(1L, line % 64)")).alias("bits"))
         .groupBy("doc_id")
