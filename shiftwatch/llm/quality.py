@@ -122,14 +122,14 @@ def fit_quality(
         .join(known, "doc_id", "left")
         .select("doc_id", F.col("quality").cast("double").alias("quality"), "text")
         .mapInPandas(_feature_rows, "doc_id long, quality double, features binary")
-        .toPandas()
-        .sort_values("doc_id")
+        .toArrow()
+        .sort_by("doc_id")
     )
-    quality = rows["quality"].to_numpy(dtype=float)
+    quality = rows["quality"].to_numpy().astype(float)
     if not (quality == 1).any():
         return None
     prior = float((quality == 1).sum() / (~np.isnan(quality)).sum())
-    features = np.frombuffer(b"".join(rows.pop("features")), np.float32).reshape(-1, FEATURES)
+    features = np.frombuffer(b"".join(f.as_buffer() for f in rows["features"]), np.float32).reshape(-1, FEATURES)
     return fit_positive_unlabelled(features, quality == 1, prior)
 
 
