@@ -115,7 +115,7 @@ def start_daily_cancel_counts(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_changes(batch, output, batch_id)
+        sinks.write_changes(batch, output, batch_id, ["event_date", "action"])
 
     return _start(counts, "update", publish, checkpoint, "daily_cancel_counts", available_now, interval)
 
@@ -144,7 +144,7 @@ def start_worker_cancel_counts(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_changes(batch, output, batch_id)
+        sinks.write_changes(batch, output, batch_id, ["worker_id"])
 
     return _start(counts, "update", publish, checkpoint, "worker_cancel_counts", available_now, interval)
 
@@ -176,11 +176,14 @@ def start_facility_incident_alerts(
     raised_path = f"{output.rstrip('/')}/raised"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         qualifying = batch.where(F.col("incidents") >= min_incidents)
         earlier = sinks.read_changelog(batch.sparkSession, raised_path, ["facility_id"], before=batch_id)
         new = qualifying if earlier is None else qualifying.join(earlier.select("facility_id"), "facility_id", "left_anti")
-        sinks.write_changes(new.withColumn("raised_in_batch", F.lit(batch_id).cast("long")), raised_path, batch_id)
-        sinks.write_changes(batch, counts_path, batch_id)
+        raised = new.withColumn("raised_in_batch", F.lit(batch_id).cast("long"))
+        sinks.write_changes(raised, raised_path, batch_id, ["facility_id"])
+        sinks.write_changes(batch, counts_path, batch_id, ["facility_id"])
+        batch.unpersist()
 
     return _start(counts, "update", publish, checkpoint, "facility_incident_alerts", available_now, interval)
 
@@ -218,7 +221,7 @@ def start_shift_state(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_changes(batch, output, batch_id)
+        sinks.write_changes(batch, output, batch_id, ["shift_id"])
 
     return _start(best, "update", publish, checkpoint, "shift_state", available_now, interval)
 

@@ -20,6 +20,7 @@ from shiftwatch.plans import shifts as PS
 from shiftwatch.plans import state as PT
 from shiftwatch.sources.logs import read_table
 from shiftwatch.streaming import reports as SR
+from shiftwatch.streaming import sinks
 from shiftwatch.streaming import stateful as ST
 
 from compare import assert_same_rows
@@ -191,3 +192,26 @@ def test_monthly_marketplace_health_monitor(spark, odd, staged):
     want = PS.monthly_marketplace_health(read_table(spark, odd, "shift_log"), read_table(spark, odd, "cancel_log"))
     assert got.columns == want.columns
     assert_same_rows(got.collect(), want.collect(), want.columns)
+
+
+def test_change_log_reads_the_same_after_folding_and_replays(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
+    path = tempfile.mkdtemp(prefix="shiftwatch-changes-")
+    batches = [[("a", 1), ("b", 1)], [("a", 2), (None, 5)], [("c", 3)], [("b", 4)], [("a", 7)]]
+
+    def write(i):
+        sinks.write_changes(spark.createDataFrame(batches[i], "k string, v int"), path, i, ["k"])
+
+    def read(before=None):
+        return {tuple(r) for r in sinks.read_changelog(spark, path, ["k"], before).collect()}
+
+    for i in range(len(batches)):
+        write(i)
+    newest = {("a", 7), ("b", 4), ("c", 3), (None, 5)}
+    assert read() == newest
+    assert read(before=3) == {("a", 2), ("b", 1), ("c", 3), (None, 5)}
+    used = sinks.read_changelog(spark, path, ["k"]).inputFiles()
+    assert {f.rsplit("/", 2)[1].split("-")[0] + f.rsplit("/", 2)[1][-1] for f in used} == {"folded3", "batch4"}
+    write(3)
+    write(4)
+    assert read() == newest
