@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,26 +18,23 @@ _MICROS_PER_HOUR = 3_600_000_000.0
 
 
 def column_profile(name: str, df: DataFrame) -> DataFrame:
-    """Per column of ``df``: rows, NULLs and distinct non-null values; plus a '*' row of distinct whole rows."""
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}"), F.count_distinct(c).alias(f"_d{i}")]
-    # A struct is never NULL, so rows with NULL fields are counted; grouping treats NULL fields as equal.
-    aggs.append(F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("_whole"))
-    totals = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"_n{i}").alias("null_count"),
-            F.col(f"_d{i}").alias("distinct_count"),
+    """Per column of ``df``: rows, NULLs and distinct non-null values; plus a '*' row of distinct whole rows.
+
+    Each column is counted by its own values first, from a scan of that column alone.
+    """
+
+    def profile(column: str, keys: list[str], missing) -> DataFrame:
+        values = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+        return values.agg(
+            F.lit(name).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(missing, F.col("_rows"))), F.lit(0)).alias("null_count"),
+            F.count_if(~missing).alias("distinct_count"),
         )
-        for i, c in enumerate(cols)
-    ]
-    entries.append(F.struct(F.lit("*").alias("column_name"), F.lit(0).cast("long").alias("null_count"), F.col("_whole").alias("distinct_count")))
-    return totals.select(F.lit(name).alias("table_name"), "_rows", F.inline(F.array(*entries))).select(
-        "table_name", "column_name", F.col("_rows").alias("row_count"), "null_count", "distinct_count"
-    )
+
+    parts = [profile(c, [c], F.col(c).isNull()) for c in df.columns]
+    return reduce(DataFrame.unionByName, [*parts, profile("*", df.columns, F.lit(False))])
 
 
 def data_quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
