@@ -73,13 +73,18 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(x @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
-def fit_positive_unlabelled(features: np.ndarray, good: np.ndarray, prior: float) -> QualityModel:
-    """Fit on rows of which those marked ``good`` are trusted; all rows count as unlabelled."""
-    centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-2
+def fit_positive_unlabelled(features: np.ndarray, good: np.ndarray, share: np.ndarray, prior: float) -> QualityModel:
+    """Fit on rows of which those marked ``good`` are trusted; all rows count as unlabelled.
+
+    ``share`` is the part of the corpus that each row stands for; the parts add up to 1.
+    """
+    share = share.astype(np.float32)
+    centre = share @ features
     # Filled in place: the sample is the largest thing that the driver holds.
     x = np.ones((len(features), features.shape[1] + 1), np.float32)
     inputs = x[:, :-1]
     np.subtract(features, centre, out=inputs)
+    scale = np.sqrt(share @ inputs**2) + np.float32(1e-2)
     np.divide(inputs, scale, out=inputs)
     np.clip(inputs, -8, 8, out=inputs)
     p, w = x[good], np.zeros(x.shape[1], np.float32)
@@ -88,8 +93,8 @@ def fit_positive_unlabelled(features: np.ndarray, good: np.ndarray, prior: float
     first, second = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, STEPS + 1):
         up, any_up = 1 / (1 + np.exp(-p @ w)), 1 / (1 + np.exp(-x @ w))
-        negative_risk = np.logaddexp(0, x @ w).mean() - prior * np.logaddexp(0, p @ w).mean()
-        negative = any_up @ x / len(x) - prior * (up @ p) / len(p)
+        negative_risk = share @ np.logaddexp(0, x @ w) - prior * np.logaddexp(0, p @ w).mean()
+        negative = (share * any_up) @ x - prior * (up @ p) / len(p)
         gradient = prior * ((up - 1) @ p) / len(p) + negative if negative_risk >= 0 else -negative
         gradient = gradient + ridge * w
         first = 0.9 * first + 0.1 * gradient
@@ -101,36 +106,53 @@ def fit_positive_unlabelled(features: np.ndarray, good: np.ndarray, prior: float
 def _feature_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         features = [text_features(t).tobytes() for t in batch["text"]]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"], "features": features})
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "good": batch["good"], "features": features})
 
 
 def fit_quality(
     docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_rows: int = MAX_FIT_ROWS
 ) -> QualityModel | None:
-    """Fit on the documents for which ``usable`` holds, at most about ``max_rows`` drawn by a hash of their ids.
+    """Fit on the documents for which ``usable`` holds.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad, NULL unknown).  Bad labels
-    serve only to estimate the prior, the share of good documents.  Without any good
-    label there is no model, and None is returned.
+    serve only to estimate the prior, the share of good documents, for which all labels
+    count.  The documents labelled good and the others are drawn apart, by a hash of
+    their ids, and weighted by what they stand for: few labels in a large corpus all
+    reach the fit.  Together they are about ``max_rows`` at most.  Only if no usable
+    document is labelled good there is no model, and None is returned.
     """
     own = docs.where(usable) if usable is not None else docs
-    share = min(1.0, max_rows / max(1, own.count()))
-    chosen = own.where((F.xxhash64(F.lit("fit"), "doc_id").bitwiseAND((1 << 40) - 1)) < int(share * (1 << 40)))
     known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    marked = own.select("doc_id").join(known, "doc_id", "left")
+    is_good = F.coalesce(F.col("quality") == 1, F.lit(False))
+    n_rows, n_known, n_good = marked.agg(F.count("*"), F.count("quality"), F.count_if(is_good)).first()
+    if not n_good:
+        return None
+    n_other = n_rows - n_good
+    most_good = max(max_rows // 2, max_rows - n_other)
+    most_other = max_rows - min(n_good, most_good)
+
+    def limit(most: int, n: int) -> int:
+        return int(min(1.0, most / max(1, n)) * (1 << 40))
+
+    place = F.xxhash64(F.lit("fit"), "doc_id").bitwiseAND((1 << 40) - 1)
+    drawn = (
+        marked.where(place < F.when(is_good, limit(most_good, n_good)).otherwise(limit(most_other, n_other)))
+        .select(F.col("doc_id").alias("drawn_id"), is_good.alias("good"))
+        .distinct()
+    )
     rows = (
-        chosen.select("doc_id", F.col("text").cast("binary").alias("text"))
-        .join(known, "doc_id", "left")
-        .select("doc_id", F.col("quality").cast("double").alias("quality"), "text")
-        .mapInPandas(_feature_rows, "doc_id long, quality double, features binary")
+        own.select("doc_id", F.col("text").cast("binary").alias("text"))
+        .join(F.broadcast(drawn), F.col("doc_id").eqNullSafe(F.col("drawn_id")))
+        .select("doc_id", "good", "text")
+        .mapInPandas(_feature_rows, "doc_id long, good boolean, features binary")
         .toArrow()
         .sort_by("doc_id")
     )
-    quality = rows["quality"].to_numpy().astype(float)
-    if not (quality == 1).any():
-        return None
-    prior = float((quality == 1).sum() / (~np.isnan(quality)).sum())
+    good = rows["good"].to_numpy().astype(bool)
+    share = np.where(good, n_good / max(1, good.sum()), n_other / max(1, (~good).sum())) / n_rows
     features = np.frombuffer(b"".join(f.as_buffer() for f in rows["features"]), np.float32).reshape(-1, FEATURES)
-    return fit_positive_unlabelled(features, quality == 1, prior)
+    return fit_positive_unlabelled(features, good, share, n_good / n_known)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:

@@ -158,6 +158,16 @@ def test_quality_separates_held_out_documents(spark):
     assert fit_quality(docs, docs.select("doc_id", "quality").where("false")) is None
 
 
+def test_few_labels_in_a_large_corpus_reach_the_quality_fit(spark):
+    rows = [(i, "QX!! " * (5 + i % 7) if i % 4 == 0 else "some plain words " * (5 + i % 7)) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(1000, 1008)], "doc_id long, quality int")
+    model = fit_quality(docs, labels, max_rows=100)
+    assert model is not None and model.prior == 0.75
+    scored = score_quality(docs, model).toPandas()
+    assert ((scored.quality_score >= 0.3) == (scored.doc_id % 4 > 0)).mean() > 0.95
+
+
 def test_token_counts_equal_a_full_search(docs, empty):
     scores = {"▁": -3.0, "▁a": -2.0, "a": -2.5, "ab": -2.2, "b": -2.6, "abc": -6.0, "c": -2.0, "▁ab": -4.3}
     counter = UnigramCounter(scores, -9.0)
