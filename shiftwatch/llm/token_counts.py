@@ -5,12 +5,16 @@ each prefix follows from those of shorter prefixes.  Prefixes recur, so the dist
 pre-tokens form a trie, walked depth first: each prefix is scored once for all words
 under it, and only the path to the current node is held.  The count at each word's end
 is kept and serves every occurrence.
+
+Piece probabilities are fitted to the documents by Viterbi training: all start equal,
+and each round counts the pieces in the best segmentations of the corpus's distinct words.
 """
 
 from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -19,9 +23,11 @@ import sentencepiece
 from pyspark.sql import DataFrame, functions as F
 
 from shiftwatch.llm.batches import pieces
+from shiftwatch.llm.scratch import Scratch
 
 START = "▁"
 KEPT_WORDS = 500_000
+ROUNDS = 4
 
 
 class UnigramCounter(dict):
@@ -32,17 +38,22 @@ class UnigramCounter(dict):
         self.byte_score = byte_score
         self.endings = {piece[i:] for piece in scores for i in range(len(piece))}
 
-    def learn(self, words: Iterable[str]) -> None:
-        """Count the tokens of distinct ``words`` in one walk over their trie."""
+    def split(self, words: Iterable[str]) -> Iterator[tuple[str, int, list[int]]]:
+        """Segment distinct ``words`` in one walk over their trie.
+
+        Gives each word, its number of tokens and, for each of its prefixes, where the
+        last token starts; that list is valid until the next word.
+        """
         scores, endings = self.scores, self.endings
-        path, best, count = "", [0.0], [0]
+        path, best, count, last = "", [0.0], [0], [0]
         for word in sorted(words):
             text = START + word
             shared = len(os.path.commonprefix([path, text]))
-            del best[shared + 1 :], count[shared + 1 :]
+            del best[shared + 1 :], count[shared + 1 :], last[shared + 1 :]
             for end in range(shared + 1, len(text) + 1):
                 n_bytes = len(text[end - 1].encode("utf-8", "surrogatepass"))
                 top, tokens = best[end - 1] + n_bytes * self.byte_score, count[end - 1] + n_bytes
+                cut = end - 1
                 for start in range(end - 1, -1, -1):
                     piece = text[start:end]
                     if piece not in endings:
@@ -51,11 +62,29 @@ class UnigramCounter(dict):
                     if score is not None:
                         score += best[start]
                         if score > top or score == top and count[start] < tokens - 1:
-                            top, tokens = score, count[start] + 1
+                            top, tokens, cut = score, count[start] + 1, start
                 best.append(top)
                 count.append(tokens)
+                last.append(cut)
             path = text
-            self[word] = count[-1]
+            yield word, count[-1], last
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Count the tokens of distinct ``words``."""
+        for word, tokens, _ in self.split(words):
+            self[word] = tokens
+
+    def uses(self, words: dict[str, int]) -> Counter[str]:
+        """How often each piece is used in texts that hold each of ``words`` so many times."""
+        used: Counter[str] = Counter()
+        for word, _, last in self.split(words):
+            text, end = START + word, len(word) + 1
+            while end:
+                piece = text[last[end] : end]
+                if piece in self.scores:
+                    used[piece] += words[word]
+                end = last[end]
+        return used
 
     def totals(self, texts: list[str]) -> Iterator[tuple[int, int]]:
         """Words and tokens of each text."""
@@ -68,23 +97,61 @@ class UnigramCounter(dict):
 
 
 @lru_cache(maxsize=1)
-def unigram_counter(model: bytes) -> UnigramCounter:
-    """The counter of a vocabulary file.
+def unigram_counter(uses: tuple[tuple[str, int], ...]) -> UnigramCounter:
+    """The counter of a vocabulary whose pieces were used so many times.
 
-    Its pieces are ordered by frequency, so a piece's probability is taken from its rank
-    by Zipf's law.  Characters outside the vocabulary count as their bytes, each as rare
-    as the rarest piece.
+    One use is added to each, so that unused pieces stay possible.  Characters outside the
+    vocabulary count as their bytes, each as rare as an unused piece.
     """
-    vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
-    usual = [
-        i
+    whole = math.log(sum(n for _, n in uses) + len(uses) + 1)
+    return UnigramCounter({piece: math.log(n + 1) - whole for piece, n in uses}, -whole)
+
+
+def vocabulary_pieces(path: str) -> list[str]:
+    """The pieces of a sentencepiece model file that stand for text."""
+    vocabulary = sentencepiece.SentencePieceProcessor(model_file=path)
+    return [
+        vocabulary.id_to_piece(i)
         for i in range(vocabulary.get_piece_size())
         if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i))
     ]
-    usual.sort(key=lambda i: (-vocabulary.get_score(i), i))
-    whole = math.log(sum(1 / rank for rank in range(1, len(usual) + 1)))
-    scores = {vocabulary.id_to_piece(i): -math.log(rank) - whole for rank, i in enumerate(usual, 1)}
-    return UnigramCounter(scores, -math.log(len(usual) + 1) - whole)
+
+
+def _counted(name: str, counts: Counter[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], [name, "n"])
+
+
+def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words: Counter[str] = Counter()
+    for batch in pieces(batches):
+        for text in batch.column(0).to_pylist():
+            words.update((text or "").split())
+        if len(words) > KEPT_WORDS:
+            yield _counted("word", words)
+            words.clear()
+    yield _counted("word", words)
+
+
+def fit_pieces(texts: DataFrame, vocabulary: list[str], rounds: int = ROUNDS) -> tuple[tuple[str, int], ...]:
+    """How often the words of all ``texts``, a table of one column, use each piece of ``vocabulary``."""
+    spark = texts.sparkSession
+    counted = texts.mapInArrow(_word_rows, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    words = Scratch(spark, "token-counts").save(counted.repartition(tasks), "words")
+    uses = tuple((piece, 0) for piece in vocabulary)
+    for _ in range(rounds):
+        shared = spark.sparkContext.broadcast(uses)
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            counter = unigram_counter(shared.value)
+            for batch in batches:
+                words = dict(zip(*(c.to_pylist() for c in batch.columns)))
+                yield _counted("piece", counter.uses(words))
+
+        used = words.mapInArrow(run, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+        found = dict(map(tuple, used.collect()))
+        uses = tuple((piece, found.get(piece, 0)) for piece in vocabulary)
+    return uses
 
 
 def token_counts(
@@ -94,18 +161,18 @@ def token_counts(
 
     ``vocabulary`` is a sentencepiece model file readable by the driver, by default
     ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``; its fixed size allows sending it to all
-    executors.  NULL, empty and blank texts have no tokens.  Repeated rows stay.
+    executors.  Only its pieces are taken; their probabilities are fitted to ``docs``.
+    NULL, empty and blank texts have no tokens.  Repeated rows stay.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    with open(path, "rb") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    uses = docs.sparkSession.sparkContext.broadcast(fit_pieces(texts.select("text"), vocabulary_pieces(path)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = unigram_counter(model.value)
+        counter = unigram_counter(uses.value)
         for batch in pieces(batches):
             totals = list(counter.totals([t or "" for t in batch.column(1).to_pylist()]))
             words, tokens = (pa.array(c, pa.int64()) for c in zip(*totals))
             yield pa.RecordBatch.from_arrays([batch.column(0), words, tokens], ["doc_id", "n_words", "n_tokens"])
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(run, "doc_id long, n_words long, n_tokens long")

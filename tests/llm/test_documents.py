@@ -16,7 +16,7 @@ from shiftwatch.llm.mixing import mix_sources, mixing_plan
 from shiftwatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from shiftwatch.llm.packing import pack_documents
 from shiftwatch.llm.quality import fit_quality, score_quality
-from shiftwatch.llm.token_counts import UnigramCounter, token_counts
+from shiftwatch.llm.token_counts import UnigramCounter, fit_pieces, token_counts
 
 SCHEMA = "doc_id long, text string, source string, n_lines long, size long, row string"
 
@@ -185,3 +185,9 @@ def test_token_counts_equal_a_full_search(docs, empty):
     counted = _rows(token_counts(docs))
     assert {i: n for i, (n, _) in counted.items()} == {r.doc_id: len((r.text or "").split()) for r in docs.collect()}
     assert token_counts(empty).count() == 0
+
+
+def test_piece_probabilities_come_from_the_documents(spark):
+    texts = spark.createDataFrame([("e e e ab",), ("e ab abé",), (None,)], "text string").repartition(2)
+    uses = dict(fit_pieces(texts, ["▁ab", "▁", "a", "b", "e", "zz"]))
+    assert uses == {"▁ab": 3, "▁": 4, "a": 0, "b": 0, "e": 4, "zz": 0}
