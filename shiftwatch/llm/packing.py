@@ -1,6 +1,6 @@
 """Packing of tokenised documents into training sequences of several lengths.
 
-Each task tokenises and packs its own part of the table, so nothing is shuffled.
+Each task tokenises and packs its own part of the table, so no text is shuffled.
 A document first fills windows of the longest context alone.  What is left of it is
 routed to the shortest context that holds it, and each tier is packed from the longest
 down: a window starts with the longest remainder of its tier, its gap is filled with
@@ -8,7 +8,8 @@ whole shorter remainders, largest first, and the last gap with a cut piece.  So
 windows are exactly full, but for the last one of each task.
 
 Windows of one context form step groups of equal token count, so that every training
-step has the same number of tokens and the same attention cost.
+step has the same number of tokens and the same attention cost.  Groups run on from task
+to task, so only the last one of each context is short.
 """
 
 from __future__ import annotations
@@ -24,10 +25,13 @@ from functools import lru_cache
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
+
+from shiftwatch.llm.scratch import Scratch
 
 CONTEXTS = (128, 256, 512, 1024)
 STEP_TOKENS = 1 << 19
+TASK_BITS = 40
 WAITING = 4096
 CACHED_CHUNKS = 400_000
 ROWS_PER_BATCH = 4096
@@ -69,9 +73,8 @@ def chunk_tokens(ranks: bytes) -> ChunkTokens:
 class Packer:
     """Packs remainders that are shorter than the longest context; sizes are in tokens."""
 
-    def __init__(self, contexts: tuple[int, ...], step_tokens: int, first_id: int):
+    def __init__(self, contexts: tuple[int, ...], first_id: int):
         self.contexts = sorted(contexts)
-        self.step_tokens = step_tokens
         self.first_id = first_id
         self.windows = 0
         self.per_context: dict[int, int] = defaultdict(int)
@@ -80,14 +83,13 @@ class Packer:
         self.count = 0
 
     def window(self, context: int, pieces: list[tuple]) -> Iterator[tuple]:
-        """Rows of one window: its pieces with their place in it."""
+        """Rows of one window: its pieces with their place in it, and its number among those of its context."""
         sequence, at = self.first_id + self.windows, 0
-        steps = self.per_context[context] // max(1, self.step_tokens // context)
-        group = self.first_id + steps * len(self.contexts) + self.contexts.index(context)
+        number = self.per_context[context]
         self.windows += 1
         self.per_context[context] += 1
         for doc, start, ids, doc_tokens in pieces:
-            yield doc, start, len(ids) // 4, ids, doc_tokens, sequence, at, context, group
+            yield doc, start, len(ids) // 4, ids, doc_tokens, sequence, at, context, number
             at += len(ids) // 4
 
     def put(self, piece: tuple) -> None:
@@ -143,15 +145,15 @@ _SCHEMA = pa.schema(
         ("sequence_id", pa.int64()),
         ("offset", pa.int64()),
         ("context", pa.int32()),
-        ("step_group", pa.int64()),
+        ("number", pa.int64()),
     ]
 )
 
 
-def _pack_rows(ranks, contexts: tuple[int, ...], step_tokens: int, end_id: int):
+def _pack_rows(ranks, contexts: tuple[int, ...], end_id: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         tokens, end = chunk_tokens(ranks.value), array("I", [end_id]).tobytes()
-        packer = Packer(contexts, step_tokens, TaskContext.get().partitionId() << 40)
+        packer = Packer(contexts, TaskContext.get().partitionId() << TASK_BITS)
         for batch in batches:
             for doc, text in zip(batch.column(0), batch.column(1)):
                 yield from packer.add(doc.as_py(), tokens.text(text.as_py() or "") + end)
@@ -172,6 +174,20 @@ def _pack_rows(ranks, contexts: tuple[int, ...], step_tokens: int, end_id: int):
     return run
 
 
+def _step_groups(pieces: DataFrame, contexts: tuple[int, ...], step_tokens: int) -> DataFrame:
+    """``pieces`` with ``step_group`` for ``number``, windows of a context being counted through all tasks."""
+    task = F.shiftright("sequence_id", TASK_BITS)
+    windows = pieces.groupBy(task.alias("task"), F.col("context").alias("of")).agg((F.max("number") + 1).alias("n"))
+    earlier = Window.partitionBy("of").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    before = windows.select("task", "of", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    per_step = F.greatest(F.lit(1), F.floor(F.lit(step_tokens) / F.col("context")))
+    step = F.floor((F.col("before") + F.col("number")) / per_step)
+    place = F.array_position(F.array(*map(F.lit, sorted(contexts))), F.col("context")) - 1
+    return pieces.join(F.broadcast(before), (task == F.col("task")) & (F.col("context") == F.col("of"))).select(
+        *[c for c in pieces.columns if c != "number"], (step * len(contexts) + place).alias("step_group")
+    )
+
+
 def pack_documents(
     docs: DataFrame,
     vocabulary: str | None = None,
@@ -200,6 +216,7 @@ def pack_documents(
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     types = (
         "doc_id long, start long, length long, token_ids binary, doc_tokens long, "
-        "sequence_id long, offset long, context int, step_group long"
+        "sequence_id long, offset long, context int, number long"
     )
-    return texts.mapInArrow(_pack_rows(ranks, contexts, step_tokens, end_id), types)
+    packed = texts.mapInArrow(_pack_rows(ranks, contexts, end_id), types)
+    return _step_groups(Scratch(docs.sparkSession, "packing").save(packed, "pieces"), contexts, step_tokens)

@@ -125,6 +125,16 @@ def test_packing_gives_back_every_token(docs, empty):
     assert pack_documents(empty).count() == 0
 
 
+def test_step_groups_run_on_from_task_to_task(spark):
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.repeat(F.lit("some words "), F.col("id").cast("int")).alias("text"))
+    pieces = pack_documents(docs.repartition(8), contexts=(64, 256), step_tokens=1024).toPandas()
+    windows = pieces.groupby(["context", "step_group"]).sequence_id.nunique().reset_index()
+    assert windows.step_group.is_unique
+    for context, groups in windows.groupby("context"):
+        assert len(groups) > 1 and (groups.sequence_id != 1024 // context).sum() <= 1
+        assert groups.sequence_id.max() == 1024 // context
+
+
 def test_fingerprints_follow_order_and_edits(spark):
     rng = random.Random(5)
     words = [f"w{rng.randrange(300)}" for _ in range(600)]
