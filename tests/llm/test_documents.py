@@ -70,6 +70,14 @@ def test_near_duplicates_equal_brute_force(docs, empty):
     assert drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_near_duplicates_keep_rows_without_id_and_one_of_each_id(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = [(None, a), (None, a), (None, None), (1, a), (1, a), (2, a), (3, b), (3, b), (4, None), (4, None), (5, b), (6, c)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    wanted = [(None, a), (None, a), (None, None), (1, a), (3, b), (4, None), (6, c)]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, wanted))
+
+
 @pytest.mark.parametrize("batches", [1, 4])
 def test_lines_stay_in_the_first_document_only(docs, empty, batches):
     first, expected = {}, {}
