@@ -5,9 +5,15 @@ from __future__ import annotations
 from html.parser import HTMLParser
 
 #: Elements whose text is never shown as text.
-SILENT = {"script", "style", "noscript", "template", "title", "svg", "math", "iframe", "object", "select", "button", "textarea"}
+SILENT = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "select", "button", "textarea"}
+#: Formulas and their parts.
+MATH = {
+    "math", "annotation", "annotation-xml", "apply", "bvar", "ci", "cn", "csymbol", "maction", "menclose", "merror", "mfenced",
+    "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover", "mpadded", "mphantom", "mprescripts", "mroot", "mrow", "ms", "mspace",
+    "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "none", "semantics",
+}
 #: Elements that stand within a line; their text belongs to the block around them.
-INLINE = {
+INLINE = MATH | {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
     "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
 }

@@ -7,6 +7,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from shiftwatch.llm.dom import Page
 from shiftwatch.llm.main_text import Forest, _labelled, _potentials, fit_main_text, main_texts
 from shiftwatch.llm.neighbours import nearest_neighbours
 from shiftwatch.llm.page_samples import labelled_pages
@@ -47,6 +48,12 @@ def test_main_text_of_odd_pages(spark):
     assert [r.text for r in texts] == [wanted, "", "", "", "", wanted]
 
 
+def test_formulas_stay_in_the_text_around_them():
+    page = Page("<p>So <math><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow></math> holds.</p>")
+    assert page.tags == ["html", "p"]
+    assert "".join(text for block, text, _ in page.pieces if block == 1) == "So x=12 holds."
+
+
 def test_longest_place_rule_decides(spark):
     rules = [place_rule("org/", "allow"), place_rule("a.org/x/", "block"), place_rule("a.org/x/1", "allow"), word_rule("spam")]
     urls = {
