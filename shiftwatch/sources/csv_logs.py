@@ -2,6 +2,7 @@
 
 Columns are found by header name, so their order in a file does not matter.  Each
 file is parsed once; typed rows, broken records and counts come from the parsed table.
+Large files are parsed in parts by several tasks, unless a field holds a line break.
 """
 
 from __future__ import annotations
@@ -22,9 +23,15 @@ TIMESTAMP = r"^\s*\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?\s*$"
 NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field may go on in the next line: some line has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def parse_csv(spark: SparkSession, path: str) -> DataFrame:
     """All fields of a CSV file or folder as text; the raw text of records of another length in ``BROKEN``."""
-    reader = spark.read.options(header=True, multiLine=True, quote='"', escape='"')
+    reader = spark.read.options(header=True, multiLine=has_line_breaks(spark, path), quote='"', escape='"')
     names = reader.csv(path).columns
     schema = T.StructType([T.StructField(n, T.StringType()) for n in [*names, BROKEN]])
     return reader.schema(schema).option("columnNameOfCorruptRecord", BROKEN).csv(path)

@@ -1,7 +1,7 @@
 import os
 import tempfile
 
-from shiftwatch.sources.csv_logs import import_csv_logs
+from shiftwatch.sources.csv_logs import import_csv_logs, parse_csv
 from shiftwatch.sources.tables import read_latest
 
 # Made up for the test: columns in another order, a line break in a field, a short record and bad values.
@@ -27,3 +27,17 @@ def test_csv_import_types_values_and_keeps_broken_records(spark):
     assert [r.record.strip() for r in read_latest(spark, f"{folder}/out/booking_log_broken").collect()] == ["1.5,W3"]
     counts = {r["column"]: r["unparseable"] for r in read_latest(spark, f"{folder}/out/booking_log_unparseable").collect()}
     assert counts == {"action_id": 0, "shift_id": 0, "worker_id": 0, "created_at": 1, "lead_time": 1}
+
+
+def test_large_csv_file_is_parsed_by_several_tasks(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "bookings.csv")
+    with open(path, "w") as f:
+        f.write("action_id,worker_id\n" + "".join(f'A{i},"W ""{i}"", x"\n' for i in range(20_000)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        parsed = parse_csv(spark, path)
+        assert parsed.rdd.getNumPartitions() > 1
+        assert {(r.action_id, r.worker_id) for r in parsed.collect()} == {(f"A{i}", f'W "{i}", x') for i in range(20_000)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
