@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shiftwatch.plans import bookings as PB
 from shiftwatch.plans import cancels as PC
+from shiftwatch.plans import effects as PE
 from shiftwatch.plans import facilities as PF
 from shiftwatch.plans import models as PM
 from shiftwatch.plans import profiles as PP
 from shiftwatch.plans import quality as PQ
+from shiftwatch.plans import schedules as PD
 from shiftwatch.plans import shifts as PS
 from shiftwatch.plans import state as PT
 from shiftwatch.plans import workers as PW
@@ -178,6 +180,30 @@ def lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return PB.lead_time_quantiles(t.bookings, t.cancels)
 
 
+def last_minute_effect_by_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _logs(spark, data_dir)
+    return PE.last_minute_effect_by_control(t.shifts, t.bookings, t.cancels)
+
+
+def standing_booking_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _logs(spark, data_dir)
+    return PE.standing_booking_failure(t.bookings, t.cancels)
+
+
+def booking_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _logs(spark, data_dir)
+    return PE.booking_survival_curve(t.bookings, t.cancels)
+
+
+def worker_overlapping_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _logs(spark, data_dir)
+    return PD.worker_overlapping_bookings(t.shifts, t.bookings, t.cancels)
+
+
+def worker_cancel_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PD.worker_cancel_bursts(read_table(spark, data_dir, "cancel_log"))
+
+
 def approx_top_cancelling_workers(spark: SparkSession, data_dir: str) -> DataFrame:
     return PW.heavy_cancelling_workers(read_table(spark, data_dir, "cancel_log"))
 
@@ -283,6 +309,13 @@ def current_shift_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(PT.current_shift_state(shifts), output_dir(spark, data_dir, "current_shift_state"))
 
 
+def shift_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the table with one row per shift, joining postings, bookings and cancels, and return it."""
+    t = _logs(spark, data_dir)
+    whole = PT.shift_lifecycle(t.shifts, t.bookings, t.cancels)
+    return write_and_read(whole, output_dir(spark, data_dir, "shift_lifecycle"))
+
+
 def shift_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the version history table and return it."""
     shifts = read_table(spark, data_dir, "shift_log")

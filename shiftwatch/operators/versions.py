@@ -33,6 +33,18 @@ def latest_version(
     return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in rest]).select(*columns)
 
 
+def latest_value(column: str, updated_at: str = "updated_at") -> Column:
+    """Aggregate: the newest non-null value of ``column``.
+
+    A value without a time ranks lowest; of values logged at the same time, the smallest
+    is taken.  Columns are resolved each on its own, so an empty field in a newer version
+    does not hide what an older one knew.
+    """
+    age = F.coalesce(-micros_since_epoch(F.col(updated_at)), F.lit(2**63 - 1))
+    known = F.when(F.col(column).isNotNull(), F.struct(age.alias("age"), F.col(column).alias("value")))
+    return F.min(known)["value"].alias(column)
+
+
 def collapse_events(df: DataFrame, key: str) -> DataFrame:
     """One row per non-null ``key``; each column takes its greatest non-null value among the copies."""
     rest = [c for c in df.columns if c != key]

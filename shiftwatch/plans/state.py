@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftwatch.operators.versions import collapse_events, latest_version, validity_intervals
+from shiftwatch.functions.flags import is_incident, is_true
+from shiftwatch.operators.versions import collapse_events, latest_value, latest_version, validity_intervals
 from shiftwatch.sources.extract import ingest_shift_extract
 from shiftwatch.sources.schemas import SHIFT_LOG
 
@@ -55,3 +56,65 @@ def deduplicate_events(events: DataFrame, key: str = "action_id") -> DataFrame:
 def null_key_rows(events: DataFrame, key: str = "action_id") -> DataFrame:
     """One row: how many rows were dropped for a NULL event id."""
     return events.agg(F.count_if(F.col(key).isNull()).alias("dropped_null_key_rows"))
+
+
+def shift_lifecycle(shifts: DataFrame, bookings: DataFrame, cancels: DataFrame) -> DataFrame:
+    """One row per shift that any log names: what was posted, who booked it, what was cancelled.
+
+    Every event counts once however often it was delivered; events without an id cannot be
+    told apart and count one per row.  Posted values are each the newest known one.
+    Joining logs row by row would multiply bookings by cancels; here each log is reduced to
+    one row per shift first.
+    """
+    traits = ("facility_id", "start_ts", "shift_type", "charge", "shift_hours")
+    unnamed = F.count_if(F.col("action_id").isNull())
+    posted = (
+        shifts.where("shift_id IS NOT NULL")
+        .groupBy("shift_id")
+        .agg(*[latest_value(c) for c in traits], F.max(is_true("verified")).alias("completed"))
+        .withColumn("posted", F.lit(True))
+    )
+    booked = (
+        bookings.where("shift_id IS NOT NULL")
+        .groupBy("shift_id")
+        .agg(
+            (F.count_distinct("action_id") + unnamed).alias("bookings"),
+            F.count_distinct("worker_id").alias("workers_booked"),
+            F.min("created_at").alias("first_booked_at"),
+        )
+    )
+    named = F.col("action_id").isNotNull()
+    cancelled = (
+        cancels.where("shift_id IS NOT NULL")
+        .groupBy("shift_id", "action_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(is_incident()).alias("incidents"),
+            F.max("created_at").alias("created_at"),
+        )
+        .groupBy("shift_id")
+        .agg(
+            F.sum(F.when(named, 1).otherwise(F.col("rows"))).alias("cancels"),
+            F.sum(F.when(named, F.least("incidents", F.lit(1))).otherwise(F.col("incidents"))).alias("incidents"),
+            F.max("created_at").alias("last_cancelled_at"),
+        )
+    )
+    # At most three rows per shift meet here.
+    parts = posted.unionByName(booked, allowMissingColumns=True).unionByName(cancelled, allowMissingColumns=True)
+    whole = parts.groupBy("shift_id").agg(*[F.max(c).alias(c) for c in parts.columns if c != "shift_id"])
+
+    def known(column: str, default):
+        return F.coalesce(column, F.lit(default)).alias(column)
+
+    return whole.select(
+        "shift_id",
+        known("posted", False),
+        *traits,
+        known("completed", False),
+        known("bookings", 0),
+        known("workers_booked", 0),
+        "first_booked_at",
+        known("cancels", 0),
+        known("incidents", 0),
+        "last_cancelled_at",
+    )

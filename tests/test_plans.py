@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from shiftwatch.plans import bookings as PB
 from shiftwatch.plans import cancels as PC
+from shiftwatch.plans import effects as PE
 from shiftwatch.plans import facilities as PF
 from shiftwatch.plans import quality as PQ
+from shiftwatch.plans import schedules as PD
 from shiftwatch.plans import shifts as PS
 from shiftwatch.plans import state as PT
 from shiftwatch.plans.snapshot import REPORTS, report_inputs, shared_work_dir
@@ -38,9 +40,18 @@ EXTRA = (
     ("ingest_shift_extract", lambda t: X.ingest_shift_extract(t.extract)),
     ("orphan_events", lambda t: PQ.orphan_events(t.shifts, t.bookings, t.cancels)),
     ("booking_lead_time_audit", lambda t: PQ.booking_lead_time_audit(t.bookings, t.shifts)),
+    ("worker_overlapping_bookings", lambda t: PD.worker_overlapping_bookings(t.shifts, t.bookings, t.cancels)),
+    ("worker_cancel_bursts", lambda t: PD.worker_cancel_bursts(t.cancels)),
+    ("last_minute_effect_by_control", lambda t: PE.last_minute_effect_by_control(t.shifts, t.bookings, t.cancels)),
+    ("standing_booking_failure", lambda t: PE.standing_booking_failure(t.bookings, t.cancels)),
+    ("booking_survival_curve", lambda t: PE.booking_survival_curve(t.bookings, t.cancels)),
+    ("shift_lifecycle", lambda t: PT.shift_lifecycle(t.shifts, t.bookings, t.cancels)),
     ("facility_churn_by_exposure", lambda t: PF.facility_churn_by_exposure(PF.facility_month_activity(t.shifts, t.cancels))),
 )
 
+# Reports with a stated error instead of one right answer; their own tests check that error.
+APPROXIMATE = ("lead_time_quantiles",)
+
 
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -100,6 +111,8 @@ def test_results_do_not_depend_on_partitioning(logs):
     )
     plain, spread = report_inputs(logs), report_inputs(scattered)
     for name, build in REPORTS:
+        if name in APPROXIMATE:
+            continue
         a = sorted(map(tuple, build(plain).collect()), key=repr)
         b = sorted(map(tuple, build(spread).collect()), key=repr)
         assert a == b, name
