@@ -14,61 +14,23 @@ to task, so only the last one of each context is short.
 
 from __future__ import annotations
 
-import base64
-import os
-import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from shiftwatch.llm.scratch import Scratch
+from shiftwatch.llm.tokens import chunk_tokens, shared_ranks
 
 CONTEXTS = (128, 256, 512, 1024)
 STEP_TOKENS = 1 << 19
 TASK_BITS = 40
 WAITING = 4096
-CACHED_CHUNKS = 400_000
 ROWS_PER_BATCH = 4096
 
-#: How the vocabulary splits text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: No token crosses a space that a visible character follows, so texts can be cut there.
-_CUT = re.compile(r" (?=\S)")
-
-
-class ChunkTokens(dict):
-    """Token ids of space-led chunks as little-endian 32-bit bytes, kept while there is room."""
-
-    def __init__(self, ranks: bytes):
-        pairs = (line.split() for line in ranks.splitlines() if line)
-        merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
-
-    def encode(self, text: str) -> bytes:
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self.encode(" " + chunk)
-        if len(chunk) <= 40 and len(self) < CACHED_CHUNKS:
-            self[chunk] = ids
-        return ids
-
-    def text(self, text: str) -> bytes:
-        """The ids of a whole text."""
-        first, *rest = _CUT.split(text)
-        return self.encode(first) + b"".join(map(self.__getitem__, rest))
-
-
-@lru_cache(maxsize=1)
-def chunk_tokens(ranks: bytes) -> ChunkTokens:
-    return ChunkTokens(ranks)
-
 
 class Packer:
     """Packs remainders that are shorter than the longest context; sizes are in tokens."""
@@ -210,9 +172,7 @@ def pack_documents(
     as often as they occur.  Ids depend on how the table is split into tasks, which for a
     table read from files is the same in every attempt.
     """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(path, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    ranks = shared_ranks(docs.sparkSession, vocabulary)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     types = (
         "doc_id long, start long, length long, token_ids binary, doc_tokens long, "

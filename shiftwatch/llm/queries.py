@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from shiftwatch.llm.best_fit import pack_whole_documents
 from shiftwatch.llm.line_dedup import without_repeated_lines
 from shiftwatch.llm.main_text import main_texts
 from shiftwatch.llm.mixing import mixing_plan
@@ -45,6 +46,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def whole_document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into as few sequences as possible, uncut where they fit: one row per piece."""
+    pieces = pack_whole_documents(_table(spark, data_dir, "documents"))
+    ids = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", ids, "sequence_id", "offset")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the source mix takes, repeats counted."""
     plan = mixing_plan(_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
