@@ -191,6 +191,8 @@ def pack_whole_documents(
         list(_places(counts, context)),
         "length long, first long, last long, per_sequence long, sequence long, from long",
     )
+    # Written, both tables have a known size, so Spark sends them to the pieces instead of shuffling token ids.
+    places = scratch.save(places, "places")
     among = F.col("number") - F.col("first")
     return (
         pieces.join(before.drop("n"), ["length", "task"])
