@@ -29,12 +29,14 @@ TAGS = (
 KINDS = (*AROUND, "text")
 _KIND_OF = {name: i for i, (_, names) in enumerate([*AROUND.values(), TEXT]) for full in names for name in full.split("-") if name}
 _KIND_OF |= {full: i for i, (_, names) in enumerate([*AROUND.values(), TEXT]) for full in names if full}
-FEATURES = len(TAGS) + len(KINDS) + 6
+#: Columns that name a block's element and kinds; as many again name its parent's.
+NAMES = len(TAGS) + len(KINDS)
+FEATURES = 2 * NAMES + 6
 STEPS = 250
 
 
 def block_features(page: Page) -> np.ndarray:
-    """One row per block: element, kinds that its names suggest, text lengths and link shares."""
+    """One row per block: element and kinds that its names suggest, its parent's, text lengths and link shares."""
     n = len(page.tags)
     own, linked = np.zeros(n), np.zeros(n)
     for block, text, in_link in page.pieces:
@@ -51,6 +53,7 @@ def block_features(page: Page) -> np.ndarray:
         for word in {name, *re.split(r"[^a-z]+", name)} - {""}:
             if word in _KIND_OF:
                 x[i, len(TAGS) + _KIND_OF[word]] = 1
+    x[1:, NAMES : 2 * NAMES] = x[page.parents[1:], :NAMES]
     x[:, -6] = 1
     x[:, -5] = np.minimum(np.log1p(own), 6) / 6
     x[:, -4] = np.minimum(np.log1p(total), 8) / 8

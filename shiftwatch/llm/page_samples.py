@@ -47,9 +47,9 @@ def _around(rng: random.Random, kind: str) -> str:
     name = rng.choice(names) if tag in ("div", "ul", "ol", "section") or rng.random() < 0.5 else ""
     if kind == "comments":
         item = "li" if tag == "ol" else rng.choice(["div", "article", "p"])
-        parts = [_block(rng, item, _block(rng, "p", _words(rng, _some(rng, 80))), rng.choice(["comment", "reply", ""])) for _ in range(rng.randint(1, 5))]
+        parts = [_block(rng, item, _block(rng, "p", _words(rng, _some(rng, 80))), rng.choice(["comment", "reply", ""])) for _ in range(_some(rng, 40))]
     elif kind in ("menu", "share") or kind in ("sidebar", "footer", "header") and rng.random() < 0.5:
-        links = [f'<a href="/{i}">{_words(rng, rng.randint(1, 4))}</a>' for i in range(rng.randint(1, 8))]
+        links = [f'<a href="/{i}">{_words(rng, rng.randint(1, 4))}</a>' for i in range(_some(rng, 40))]
         parts = [_block(rng, "li", link) for link in links]
         parts = parts if tag in ("ul", "ol") else [_block(rng, "ul", "".join(parts))] if rng.random() < 0.7 else links
     elif kind == "form":
@@ -60,17 +60,34 @@ def _around(rng: random.Random, kind: str) -> str:
     return _block(rng, tag, "".join(parts), name)
 
 
+def _link(rng: random.Random, most: int = 5) -> str:
+    return f'<a href="/{rng.randint(1, 99)}">{_words(rng, rng.randint(1, most))}</a>'
+
+
+def _prose(rng: random.Random, n: int, linked: float) -> str:
+    """About ``n`` words; with probability ``linked`` some of them, or all, are links."""
+    if rng.random() >= linked:
+        return _words(rng, n)
+    if rng.random() < 0.2:
+        return _link(rng, 15)
+    return " ".join(f"{_words(rng, max(1, n // 3))} {_link(rng)}" for _ in range(rng.randint(1, 3)))
+
+
 def _text(rng: random.Random) -> str:
+    """An article: of few or very many paragraphs, long or short ones, with no links or with some in each."""
+    linked, longest = rng.choice([0, 0.1, 0.4, 0.9]), rng.choice([2, 10, 120, 120])
     parts = [_block(rng, rng.choice(["h1", "h2"]), _words(rng, rng.randint(1, 10)))]
-    for _ in range(_some(rng, 16)):
+    for _ in range(_some(rng, 120)):
         kind = rng.random()
         if kind < 0.75:
-            parts.append(_block(rng, "p", _words(rng, _some(rng, 120))))
+            parts.append(_block(rng, "p", _prose(rng, _some(rng, longest), linked)))
         elif kind < 0.85:
-            items = "".join(_block(rng, "li", _words(rng, rng.randint(1, 20))) for _ in range(rng.randint(1, 5)))
-            parts.append(_block(rng, rng.choice(["ul", "ol"]), items))
+            all_links = rng.random() < linked
+            items = [_link(rng, 8) if all_links else _prose(rng, rng.randint(1, 20), linked) for _ in range(rng.randint(1, 8))]
+            parts.append(_block(rng, rng.choice(["ul", "ol"]), "".join(_block(rng, "li", item) for item in items)))
         else:
-            parts.append(_block(rng, rng.choice(["h2", "h3", "blockquote", "pre", "div"]), _words(rng, rng.randint(1, 30))))
+            tag = rng.choice(["h2", "h3", "blockquote", "pre", "div"])
+            parts.append(_block(rng, tag, _prose(rng, rng.randint(1, 30), linked / 2)))
     return "".join(parts)
 
 

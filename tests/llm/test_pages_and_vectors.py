@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shiftwatch.llm.dom import Page
-from shiftwatch.llm.main_text import Forest, _labelled, _potentials, fit_main_text, main_texts
+from shiftwatch.llm.main_text import Forest, _labelled, _potentials, extract, fit_main_text, main_texts
 from shiftwatch.llm.neighbours import nearest_neighbours
 from shiftwatch.llm.page_samples import labelled_pages
 from shiftwatch.llm.url_rules import judge_urls, place_rule, word_rule
@@ -48,6 +50,25 @@ def test_main_text_of_odd_pages(spark):
     assert [r.text for r in texts] == [wanted, "", "", "", "", wanted]
 
 
+LINK = '<a href="/x">another story</a>'
+BODIES = {
+    "links within paragraphs": "".join(f"<p>Sentence {i} of this made-up story, told at some length. See {LINK}.</p>" for i in range(10)),
+    "a paragraph that is a link": "".join(f"<p>Sentence {i}, told at some length.</p>" for i in range(20)) + f"<p>{LINK}</p>",
+    "a list of links": "<p>A story with its sources.</p><ul>" + f"<li>{LINK}</li>" * 6 + "</ul><p>The end of it.</p>",
+    "very many short paragraphs": "<p>So so.</p>" * 150,
+}
+
+
+@pytest.mark.parametrize("opening", ["<article>", "<main>", "<div>", '<div class="xyzzy">'])
+@pytest.mark.parametrize("body", BODIES.values(), ids=BODIES)
+def test_articles_keep_what_they_link(opening, body):
+    menu = "<nav><ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul></nav>"
+    aside = "<aside class='related'><ul><li><a href='/1'>Most read</a></li></ul></aside><footer><p>Ours. <a href='/t'>Terms</a></p></footer>"
+    story = f"<h1>A title</h1>{body}"
+    page = f"{menu}{opening}{story}</{opening[1:].split()[0].strip('>')}>{aside}"
+    assert extract([page], fit_main_text()) == [" ".join(re.sub("<[^>]*>", " ", story).replace(" .", ".").split())]
+
+
 def test_formulas_stay_in_the_text_around_them():
     page = Page("<p>So <math><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow></math> holds.</p>")
     assert page.tags == ["html", "p"]
