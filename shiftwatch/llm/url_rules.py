@@ -20,14 +20,15 @@ BLOCKED_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """``pattern`` runs on ``host``, a blank and ``path``; every match holds all ``tokens`` whole.
+    """Fits where ``host`` and ``path``, regular expressions, are both found; such addresses hold all ``tokens`` whole.
 
     Of the rules that fit, the one with the highest ``rank`` decides.
     """
 
     name: str | None
     verdict: str
-    pattern: str
+    host: str
+    path: str
     tokens: tuple[str, ...]
     rank: int
 
@@ -37,13 +38,12 @@ def place_rule(place: str, verdict: str) -> Rule:
     host, slash, rest = place.partition("/")
     path = slash + rest
     tokens = re.findall(r"[A-Za-z0-9]+", host) + re.findall(r"(?<=[^A-Za-z0-9])[A-Za-z0-9]+(?=[^A-Za-z0-9])", path)
-    pattern = rf"^([^ ]*\.)?{re.escape(host)} {re.escape(path)}"
-    return Rule(place, verdict, pattern, tuple(tokens), 1 + len(place))
+    return Rule(place, verdict, rf"(\A|\.){re.escape(host)}\z", rf"\A{re.escape(path)}", tuple(tokens), 1 + len(place))
 
 
 def word_rule(word: str, verdict: str = "block") -> Rule:
     """A rule for hosts with ``word`` as a whole part of a name; any place rule outranks it."""
-    return Rule(None, verdict, rf"^([^ ]*[^a-z0-9 ])?{re.escape(word)}([^a-z0-9]|$)", (word,), 0)
+    return Rule(None, verdict, rf"(\A|[^a-z0-9]){re.escape(word)}([^a-z0-9]|\z)", "", (word,), 0)
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -67,19 +67,23 @@ def judge_urls(
     host, path = host_and_path(F.col(url_col))
     parts = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
     own = F.array_distinct(F.split(F.concat_ws(" ", "host", "path"), "[^A-Za-z0-9]+"))
-    tokens = parts.select("page_id", "host", "path", F.explode(F.array_union(own, F.array(F.lit("")))).alias("token"))
+    if any(not rule.tokens for rule in rules):
+        own = F.array_union(own, F.array(F.lit("")))
+    tokens = parts.select("page_id", "host", "path", F.explode(own).alias("token"))
 
     literals = sorted({t for rule in rules for t in rule.tokens})
     counts = tokens.where(F.col("token").isin(literals)).groupBy("token").count().collect() if literals else []
     held = {r["token"]: r["count"] for r in counts}
     filed = [
-        (min(r.tokens, key=lambda t: held.get(t, 0), default=""), r.name, r.verdict, r.pattern, r.rank, -i)
+        (min(r.tokens, key=lambda t: held.get(t, 0), default=""), r.name, r.verdict, r.host, r.path, r.rank, -i)
         for i, r in enumerate(rules)
     ]
     index = pages.sparkSession.createDataFrame(
-        filed, "token string, rule string, verdict string, pattern string, rank int, turn int"
+        filed, "token string, rule string, verdict string, in_host string, in_path string, rank int, turn int"
     )
-    fitting = tokens.join(index, "token").where(F.rlike(F.concat_ws(" ", "host", "path"), F.col("pattern")))
+    # The rules came as a list, so every task can hold them; only tokens with a rule go on.
+    fits = F.rlike("host", F.col("in_host")) & F.rlike("path", F.col("in_path"))
+    fitting = tokens.join(F.broadcast(index), "token").where(fits)
     best = fitting.groupBy("page_id").agg(F.max(F.struct("rank", "turn", "rule", "verdict")).alias("best"))
     return parts.join(best, "page_id", "left").select(
         "page_id", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict")

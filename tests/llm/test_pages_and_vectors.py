@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 
 import numpy as np
@@ -85,6 +86,8 @@ def test_longest_place_rule_decides(spark):
         "https://my-spam.net#a/b": ("my-spam.net", "", None, "block"),
         "https://spammy.net/spam": ("spammy.net", "/spam", None, "allow"),
         "https://aXorg/x/": ("axorg", "/x/", None, "allow"),
+        "http://x y.org/": ("x y.org", "/", "org/", "allow"),
+        "http://a.org\n/x/": ("a.org\n", "/x/", None, "allow"),
         "no address": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
@@ -93,6 +96,29 @@ def test_longest_place_rule_decides(spark):
     assert judge_urls(pages.where("false"), rules).count() == 0
 
 
+def test_verdicts_equal_trying_every_rule(spark):
+    rng = random.Random(8)
+    names, paths = ["a", "b", "org", "com", "ad", "x-ad", "A"], ["", "/", "/a", "/a/b", "/ab", "/a?b/", "#/a"]
+    urls = {"http://" + ".".join(rng.choices(names, k=rng.randint(1, 4))) + rng.choice(paths) for _ in range(400)}
+    places = {"org/": "allow", "com/": "block", "a.org/": "block", "a.org/a": "allow", "b.com/a/b": "allow", "a.com/a/": "allow"}
+    rules = [place_rule(p, v) for p, v in places.items()] + [word_rule("ad")]
+
+    def judged(url):
+        rest = url.removeprefix("http://")
+        host = re.split("[/?#]", rest)[0]
+        path = re.split("[?#]", rest[len(host) :])[0]
+        host = host.lower()
+        fitting = [p for p in places if f".{host}".endswith(f".{p.partition('/')[0]}") and path.startswith("/" + p.partition("/")[2])]
+        if fitting:
+            best = max(fitting, key=len)
+            return host, path, best, places[best]
+        return host, path, None, "block" if "ad" in re.split("[^a-z0-9]", host) else "allow"
+
+    pages = spark.createDataFrame(list(enumerate(sorted(urls))), "page_id long, url string").repartition(3)
+    got = {r.page_id: tuple(r)[1:] for r in judge_urls(pages, rules).collect()}
+    assert got == {i: judged(u) for i, u in enumerate(sorted(urls))}
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(3000, 24)).astype(np.float32)
