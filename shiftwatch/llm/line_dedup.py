@@ -2,8 +2,9 @@
 
 The keys of all lines seen so far lie in runs: tables bucketed and sorted by key
 hash, as in a log-structured merge tree.  Each new batch of documents is reduced to
-one row per key, merge-joined with the runs and written as a run of its own; the
-runs, which outgrow any batch, are never shuffled again.  When a level holds
+one row per key, merge-joined with the runs and written as a run of its own.  The runs,
+which outgrow any batch, are not shuffled for a join; each task only sorts its bucket,
+which is sorted already unless the bucket has several files.  When a level holds
 ``FANOUT`` runs they are merged into one run of the next level, so a batch meets few
 runs however long the history is.
 
@@ -52,8 +53,8 @@ class LineRuns:
     def _write(self, run: DataFrame, level: int) -> None:
         table = f"{self.name}_{uuid.uuid4().hex}"
         # One task per bucket: otherwise every task writes a file into each bucket.
-        dealt = run.repartition(self.buckets, "h1")
-        dealt.write.format("parquet").bucketBy(self.buckets, "h1").sortBy("h1", "h2").saveAsTable(table)
+        dealt = run.repartition(self.buckets, "h1", "h2")
+        dealt.write.format("parquet").bucketBy(self.buckets, "h1", "h2").sortBy("h1", "h2").saveAsTable(table)
         while len(self.levels) <= level:
             self.levels.append([])
         self.levels[level].append(table)
@@ -76,18 +77,23 @@ class LineRuns:
         self.levels = [[]]
 
 
+def keys_of_batch(lines: DataFrame, runs: LineRuns) -> DataFrame:
+    """One row per key of a batch: its first and last document, and whether no run holds it yet."""
+    known = lines.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    known = known.withColumn("is_new", F.lit(True))
+    for run in runs.tables():
+        known = known.join(run.select("h1", "h2", F.lit(True).alias("seen")), ["h1", "h2"], "left").select(
+            "h1", "h2", "first", "last", (F.col("is_new") & F.col("seen").isNull()).alias("is_new")
+        )
+    return known
+
+
 def _repeated_keys(lines: DataFrame, runs: LineRuns, scratch: Scratch) -> DataFrame:
     """Keys of one batch that lose lines, with the document that keeps them, if it is in this batch.
 
     Adds the batch's run.
     """
-    found = lines.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    known = found.withColumn("is_new", F.lit(True))
-    for run in runs.tables():
-        known = known.join(run.select("h1", "h2", F.lit(True).alias("seen")), ["h1", "h2"], "left").select(
-            "h1", "h2", "first", "last", (F.col("is_new") & F.col("seen").isNull()).alias("is_new")
-        )
-    known = scratch.save(known, "keys")
+    known = scratch.save(keys_of_batch(lines, runs), "keys")
     runs.add(known.where("is_new").select("h1", "h2", "first"))
     return known.where("NOT is_new OR first < last").select(
         "h1", "h2", F.when(F.col("is_new"), F.col("first")).alias("keeper")
@@ -111,25 +117,27 @@ def without_repeated_lines(
 
     Returns ``doc_id``, ``text`` (kept lines joined by a line feed), ``n_lines`` before
     dropping, ``n_dropped`` and ``row``, the whole input row as a struct.  A NULL or empty
-    text is one empty line and gives an empty text.  Ids must be unique and not NULL.
+    text is one empty line and gives an empty text.  Rows with the same id count as one
+    document, so they take no lines from each other; rows without an id keep all lines.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "line-dedup")
     own_runs = runs or LineRuns(spark)
     texts = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
+        F.xxhash64(text_col).alias("copy"),
         F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1).alias("lines"),
-    )
+    ).where("doc_id IS NOT NULL")
     shares = [i / batches for i in range(1, batches)]
     ids = docs.select(F.col(id_col).cast("long").alias("id"))
     bounds = sorted(set(ids.approxQuantile("id", shares, 0.01))) if shares else []
     batch = sum((F.col("doc_id") > F.lit(int(b))).cast("int") for b in bounds) if bounds else F.lit(0)
-    keyed = texts.select("doc_id", F.posexplode("lines").alias("line", "value")).select(
-        "doc_id", "line", line_key(F.col("value")).alias("key")
+    keyed = texts.select("doc_id", "copy", F.posexplode("lines").alias("line", "value")).select(
+        "doc_id", "copy", "line", line_key(F.col("value")).alias("key")
     )
     lines = scratch.save(
         keyed.where(F.char_length("key") >= min_chars).select(
-            "doc_id", "line", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), batch.alias("batch")
+            "doc_id", "copy", "line", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), batch.alias("batch")
         ),
         "lines",
         partition_by="batch",
@@ -145,17 +153,17 @@ def without_repeated_lines(
         "keeper IS NULL OR doc_id > keeper"
     )
     marks = (
-        dropped
-        .groupBy("doc_id", F.floor(F.col("line") / 64).cast("int").alias("block"))
+        dropped.groupBy("doc_id", "copy", F.floor(F.col("line") / 64).cast("int").alias("block"))
         .agg(F.bit_or(F.expr("shiftleft(1L, line % 64)")).alias("bits"))
-        .groupBy("doc_id")
+        .groupBy("doc_id", "copy")
         .agg(F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("marks"))
     )
     marked = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
+        F.xxhash64(text_col).alias("copy"),
         F.coalesce(F.col(text_col), F.lit("")).alias("whole"),
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-    ).join(marks, "doc_id", "left")
+    ).join(marks, ["doc_id", "copy"], "left")
     kept = F.expr(
         "array_join(filter(split(whole, '\\n', -1), "
         "(x, i) -> getbit(coalesce(marks[cast(i div 64 as int)], 0L), i % 64) = 0), '\\n')"

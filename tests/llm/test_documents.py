@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftwatch.llm.fingerprints import fingerprint, likeness
-from shiftwatch.llm.line_dedup import LineRuns, without_repeated_lines
+from shiftwatch.llm.line_dedup import LineRuns, keys_of_batch, without_repeated_lines
 from shiftwatch.llm.mixing import mix_sources, mixing_plan
 from shiftwatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from shiftwatch.llm.packing import pack_documents
@@ -103,6 +103,30 @@ def test_lines_of_earlier_batches_go_after_merged_levels(spark):
     runs.drop()
 
 
+def test_runs_are_joined_without_a_shuffle(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        runs = LineRuns(spark)
+        lines = spark.range(1000).selectExpr("id h1", "-id h2", "id % 7 doc_id")
+        for _ in range(2):
+            runs.add(lines.select("h1", "h2", F.col("doc_id").alias("first")))
+        plan = keys_of_batch(lines.repartition(5), runs)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") == 2 and plan.count("Exchange hashpartitioning") == 1
+        runs.drop()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_lines_of_rows_with_one_id_or_none(spark):
+    """Made-up rows: two texts under one id, and one without an id."""
+    rows = [(1, "the first line\nthe second line"), (1, "the second line\nthe third line"), (2, "the third line\nthe last line")]
+    rows += [(None, "the first line\nthe last line"), (1, "the first line\nthe second line")]
+    kept = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), batches=2)
+    wanted = [r if r[0] != 2 else (2, "the last line") for r in rows]
+    assert sorted(map(str, kept.select("doc_id", "text").collect())) == sorted(f"Row(doc_id={i}, text={t!r})" for i, t in wanted)
+
+
 def test_mix_reaches_targets_and_repeats(docs, empty):
     plan = mixing_plan(docs).select("doc_id", "row.source", "size", "source_size", "target", "copies").toPandas()
     assert (plan["size"] == [len((t or "").encode().split()) for t in docs.toPandas().text]).all()
