@@ -3,10 +3,12 @@
 Vectors get one more component that gives all of them the same length, so the largest
 inner product is the smallest distance.  A random rotation then spreads every vector's
 length evenly over its components.  Vectors lie in lists around trained centres, and a
-query probes the nearest lists.  Within a list, distances grow by blocks of rotated
-components; a candidate whose partial distance already makes a place among the nearest
-improbable is dropped before its other components are read (ADSampling, Gao and Long,
-2023).  What remains is ranked by exact inner products of the original vectors.
+query probes the nearest lists: first the nearest one, which shows how near a candidate
+must be, then the others, which return only what is nearer.  Within a list, distances
+grow by blocks of rotated components; a candidate whose partial distance already makes a
+place among the nearest improbable is dropped before its other components are read
+(ADSampling, Gao and Long, 2023).  What remains is ranked by exact inner products of the
+original vectors.
 
 Equal vectors are searched as one, with the smallest of their ids.
 """
@@ -23,12 +25,17 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from shiftwatch.llm.scratch import Scratch
 
 MAX_FIT_VECTORS = 20_000
-LIST_SIZE = 1000
+#: Lists for n vectors: this share of the root of n, so that lists and their number grow alike.
+LISTS = 0.25
 MAX_LISTS = 1024
 BLOCK = 2048
+QUERIES_AT_ONCE = 512
 COLUMNS = 16
 DOUBT = 2.5
-AIM = 0.98
+#: Share of pairs from which on only they are compared further.
+FEW = 0.05
+#: Share of the true neighbours of sampled vectors that the probed lists must hold.
+AIM = 0.95
 
 
 @dataclass
@@ -58,7 +65,7 @@ def fit_index(sample: np.ndarray, longest: float, n_vectors: int, k: int) -> Ind
     rotation = np.linalg.qr(random.standard_normal((size, size)))[0]
     index = Index(longest, rotation, np.zeros((1, size), np.float32), 1)
     placed = index.place(sample)
-    lists = int(min(MAX_LISTS, max(1, n_vectors // LIST_SIZE), len(sample)))
+    lists = int(min(MAX_LISTS, max(1, LISTS * np.sqrt(n_vectors)), len(sample)))
     index.centres = placed[random.choice(len(placed), lists, replace=False)]
     for _ in range(8):
         own = index.nearest_lists(placed, 1)[:, 0]
@@ -76,48 +83,71 @@ def fit_index(sample: np.ndarray, longest: float, n_vectors: int, k: int) -> Ind
     return index
 
 
-def search_block(index: Index, vectors: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Rows of queries, rows of their up to ``k`` nearest vectors, and exact inner products."""
+def search_block(
+    index: Index, vectors: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
+    """Rows of queries, rows of their up to ``k`` nearest vectors, and exact inner products.
+
+    ``floors`` has the least inner product that still counts for each query, NaN if any does.
+    """
     x, q = index.place(vectors), index.place(queries, True)
     size = x.shape[1]
-
-    def gaps(a: int, b: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        return ((q[i, a:b] - x[j, a:b]) ** 2).sum(axis=1)
-
-    first = min(COLUMNS, size)
-    partial = (q[:, :first] ** 2).sum(axis=1)[:, None] + (x[:, :first] ** 2).sum(axis=1)[None, :]
-    partial -= 2 * q[:, :first] @ x[:, :first].T
-    found = []
-    for i in range(len(q)):
-        near = np.argpartition(partial[i], k - 1)[:k] if len(x) > k else np.arange(len(x))
-        bound = gaps(0, size, np.full(len(near), i), near).max() * (1 + 1e-5) if len(x) > k else np.inf
-        left, so_far, done = np.arange(len(x)), partial[i], first
-        while True:
-            limit = bound * done / size * (1 + DOUBT / np.sqrt(done)) ** 2 if done < size else bound
-            stay = so_far <= limit
-            left, so_far = left[stay], so_far[stay]
-            if done == size:
-                break
-            upto = min(size, done + COLUMNS)
-            so_far = so_far + ((q[i, done:upto] - x[left, done:upto]) ** 2).sum(axis=1)
-            done = upto
-        left = np.union1d(left, near)
-        score = vectors[left].astype(np.float64) @ queries[i].astype(np.float64)
-        best = np.lexsort((left, -score))[:k]
-        found.append((np.full(len(best), i), left[best], score[best]))
-    return tuple(np.concatenate(c) for c in zip(*found))
+    squares = (q.astype(np.float64) ** 2).sum(axis=1) + index.longest**2
+
+    def gaps(a: int, b: int) -> np.ndarray:
+        """Squared distances of all pairs over some components."""
+        own = (q[:, a:b] ** 2).sum(axis=1)[:, None] + (x[:, a:b] ** 2).sum(axis=1)[None, :]
+        return own - 2 * q[:, a:b] @ x[:, a:b].T
+
+    done = min(COLUMNS, size)
+    partial = gaps(0, done)
+    floors = floors.copy()
+    new = np.flatnonzero(np.isnan(floors))
+    if len(new) and len(x) > k:
+        # The k that look nearest so far give a first bound.
+        near = np.argpartition(partial[new], k - 1, axis=1)[:, :k]
+        floors[new] = np.einsum("qkd,qd->qk", vectors[near].astype(np.float64), queries[new].astype(np.float64)).min(axis=1)
+    bound = np.where(np.isnan(floors), np.inf, squares - 2 * floors + 1e-5 * squares)
+
+    def limit(done: int) -> np.ndarray:
+        return bound * done / size * (1 + DOUBT / np.sqrt(done)) ** 2 if done < size else bound
+
+    stay = partial <= limit(done)[:, None]
+    # While many stay, all pairs at once cost less than picking those that do.
+    while done < size and stay.mean() > FEW:
+        upto = min(size, done + COLUMNS)
+        partial += gaps(done, upto)
+        done = upto
+        stay &= partial <= limit(done)[:, None]
+    i, j = np.nonzero(stay)
+    so_far = partial[i, j]
+    while done < size:
+        upto = min(size, done + COLUMNS)
+        so_far = so_far + ((q[i, done:upto] - x[j, done:upto]) ** 2).sum(axis=1)
+        done = upto
+        stay = so_far <= limit(done)[i]
+        i, j, so_far = i[stay], j[stay], so_far[stay]
+    score = np.einsum("pd,pd->p", vectors[j].astype(np.float64), queries[i].astype(np.float64))
+    enough = ~(score < floors[i])
+    i, j, score = i[enough], j[enough], score[enough]
+    order = np.lexsort((j, -score, i))
+    i, j, score = i[order], j[order], score[order]
+    rank = np.arange(len(i)) - np.searchsorted(i, i)
+    return i[rank < k], j[rank < k], score[rank < k]
 
 
 def _finder(index: Index, k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     def find(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        if vectors.empty or queries.empty:
-            return pd.DataFrame({"query_id": [], "ids": [], "score": []})
-        vectors = vectors.sort_values("first_id")
-        stacked = [np.stack(t["vector"].to_numpy()).astype(np.float32) for t in (vectors, queries)]
-        i, j, score = search_block(index, *stacked, k)
-        return pd.DataFrame(
-            {"query_id": queries["query_id"].to_numpy()[i], "ids": vectors["ids"].to_numpy()[j], "score": score}
-        )
+        found = [pd.DataFrame(columns=["query_id", "ids", "score"])]
+        if len(vectors) and len(queries):
+            vectors = vectors.sort_values("first_id")
+            stacked, ids = np.stack(vectors["vector"].to_numpy()).astype(np.float32), vectors["ids"].to_numpy()
+            for at in range(0, len(queries), QUERIES_AT_ONCE):
+                some = queries.iloc[at : at + QUERIES_AT_ONCE]
+                asked = np.stack(some["vector"].to_numpy()).astype(np.float32)
+                i, j, score = search_block(index, stacked, asked, some["floor"].to_numpy(np.float64), k)
+                found.append(pd.DataFrame({"query_id": some["query_id"].to_numpy()[i], "ids": ids[j], "score": score}))
+        return pd.concat(found[1:] or found)
 
     return find
 
@@ -133,6 +163,26 @@ def _router(index: Index, probes: int, as_query: bool):
     return lists
 
 
+def _search(listed: DataFrame, routed: DataFrame, index: Index, k: int) -> DataFrame:
+    """(query_id, ids, score) of the up to ``k`` nearest vectors in each block of the lists that queries are routed to."""
+
+    def blocks(table: DataFrame) -> Column:
+        """Blocks of each list, so that none has many more than BLOCK rows."""
+        counts = {r["list"]: r["count"] for r in table.groupBy("list").count().collect()}
+        return F.array(*[F.lit(-(-counts.get(i, 0) // BLOCK) or 1) for i in range(len(index.centres))])
+
+    of_vectors, of_queries = F.get(blocks(listed), "list"), F.get(blocks(routed), "list")
+    left = listed.withColumn("block", F.pmod(F.xxhash64("first_id"), of_vectors)).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), of_queries - 1))
+    )
+    right = routed.withColumn("part", F.pmod(F.xxhash64("query_id"), of_queries).cast("int")).withColumn(
+        "block", F.explode(F.sequence(F.lit(0).cast("long"), of_vectors.cast("long") - 1))
+    )
+    keys = ["list", "block", "part"]
+    grouped = left.groupBy(*keys).cogroup(right.groupBy(*keys))
+    return grouped.applyInPandas(_finder(index, k), "query_id long, ids array<long>, score double")
+
+
 def nearest_neighbours(
     vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
@@ -177,27 +227,16 @@ def nearest_neighbours(
 
     listed = distinct.withColumn("list", F.element_at(_router(index, 1, False)("vector"), 1))
     routed = whole.where("is_query").select(F.col("vec_id").alias("query_id"), "vector")
-    routed = routed.withColumn("list", F.explode(_router(index, index.probes, True)("vector")))
+    routed = routed.select("*", F.posexplode(_router(index, index.probes, True)("vector")).alias("turn", "list"))
     listed, routed = scratch.save(listed, "listed"), scratch.save(routed, "routed")
 
-    def blocks(table: DataFrame) -> Column:
-        """Blocks of each list, so that none has many more than BLOCK rows."""
-        counts = {r["list"]: r["count"] for r in table.groupBy("list").count().collect()}
-        return F.array(*[F.lit(-(-counts.get(i, 0) // BLOCK) or 1) for i in range(len(index.centres))])
-
-    of_vectors, of_queries = F.get(blocks(listed), "list"), F.get(blocks(routed), "list")
-    left = listed.withColumn("block", F.pmod(F.xxhash64("first_id"), of_vectors)).withColumn(
-        "part", F.explode(F.sequence(F.lit(0), of_queries - 1))
-    )
-    right = routed.withColumn("part", F.pmod(F.xxhash64("query_id"), of_queries).cast("int")).withColumn(
-        "block", F.explode(F.sequence(F.lit(0).cast("long"), of_vectors.cast("long") - 1))
-    )
-    keys = ["list", "block", "part"]
-    found = (
-        left.groupBy(*keys)
-        .cogroup(right.groupBy(*keys))
-        .applyInPandas(_finder(index, k + 1), "query_id long, ids array<long>, score double")
-    )
+    no_floor = F.lit(None).cast("double").alias("floor")
+    nearest = scratch.save(_search(listed, routed.where("turn = 0").select("*", no_floor), index, k + 1), "nearest")
+    # Found so far: the least inner product with which a vector still gets among the best.
+    best = F.sort_array(F.collect_list("score"), asc=False)
+    floors = nearest.groupBy("query_id").agg(F.get(best, F.lit(k)).alias("floor"))
+    others = _search(listed, routed.where("turn > 0").join(floors, "query_id", "left"), index, k + 1)
+    found = nearest.union(others)
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.select("query_id", "score", F.explode("ids").alias("vec_id"))
