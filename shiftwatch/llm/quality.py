@@ -155,18 +155,18 @@ def fit_quality(
     return fit_positive_unlabelled(features, good, share, n_good / n_known)
 
 
-def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
-    """``docs`` with ``quality_score``: the probability that the whole text is good.
+def score_quality(docs: DataFrame, model: QualityModel | None, score_col: str = "quality_score") -> DataFrame:
+    """``docs`` with ``score_col``: the probability that the whole text is good.
 
     NULL and empty texts are scored like any other, from features that are all 0.
     Without a model every score is 1, so that nothing is rejected.
     """
     if model is None:
-        return docs.withColumn("quality_score", F.lit(1.0))
+        return docs.withColumn(score_col, F.lit(1.0))
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         rows = [text_features(t) for t in texts]
         return pd.Series(model.scores(np.stack(rows)) if rows else [], dtype=float)
 
-    return docs.withColumn("quality_score", score(F.col("text").cast("binary")))
+    return docs.withColumn(score_col, score(F.col("text").cast("binary")))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import struct
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from shiftwatch.llm.fingerprints import fingerprint, likeness
@@ -139,6 +141,23 @@ def test_mix_reaches_targets_and_repeats(docs, empty):
     assert mixing_plan(empty).count() == 0
 
 
+def test_targets_equal_a_plain_allocation(spark):
+    """Targets rise by weight until sources reach twice their size, over random made-up sources."""
+    rng = random.Random(9)
+    for _ in range(3):
+        sizes = {name: int(1000 ** rng.random()) for name in rng.sample(["a", "b", "B", "c", "é", "z", "zz"], rng.randint(1, 7))}
+        rows = [(i, name, "w " * n) for i, (name, n) in enumerate(sizes.items())]
+        got = mixing_plan(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+        weights = {name: (3, 1, 2)[i % 3] for i, name in enumerate(sorted(sizes))}
+        targets, left = {}, 1.5 * sum(sizes.values())
+        while open_ := {n: w for n, w in weights.items() if n not in targets}:
+            shares = {n: left * w / sum(open_.values()) for n, w in open_.items()}
+            full = {n: 2.0 * sizes[n] for n in open_ if shares[n] > 2 * sizes[n]}
+            targets |= full or shares
+            left -= sum(full.values())
+        assert {r.row.source: pytest.approx(r.target) for r in got.collect()} == targets
+
+
 def test_packing_gives_back_every_token(docs, empty):
     from tokenizers import Tokenizer
 
@@ -167,6 +186,39 @@ def test_step_groups_run_on_from_task_to_task(spark):
         assert groups.sequence_id.max() == 1024 // context
 
 
+def _hash(*values: int | str) -> int:
+    """Spark's ``xxhash64`` of texts and 64-bit numbers; a tuple holds a 32-bit one."""
+    h = 42
+    for v in values:
+        raw = v.encode() if isinstance(v, str) else struct.pack("<i", *v) if isinstance(v, tuple) else struct.pack("<q", v)
+        h = xxhash.xxh64_intdigest(raw, seed=h & (1 << 64) - 1)
+    return h - (1 << 64) if h >> 63 else h
+
+
+def _plain_fingerprint(text: str) -> list[str]:
+    """The same definition, element by element: two smallest numbered word pairs per bin, in text order."""
+    places = (1 << 24) - 1
+    words = [_hash(w) for w in text.split()]
+    seen, bins = {}, {}
+    for i, w in enumerate(words):
+        run = _hash(w, words[i + 1] if i + 1 < len(words) else 0) >> 24
+        seen[run] = seen.get(run, -1) + 1
+        element = _hash(run, (seen[run],)) & ~places
+        bins.setdefault(element >> 58, []).append((element, i))
+    entries = []
+    for number, elements in sorted(bins.items()):
+        chosen = sorted(sorted(elements)[:2], key=lambda e: e[1])
+        value = _hash(*[element >> 24 for element, _ in chosen]) & (1 << 64) - 1
+        entries.append(f"{number + 32:02X}{value:016X}"[:8])
+    return entries
+
+
+def test_fingerprints_equal_their_definition(docs):
+    texts = {r.doc_id: r.text or "" for r in docs.collect() if len(r.text or "") < 5000}
+    got = _rows(docs.select("doc_id", fingerprint(F.col("text"))))
+    assert {i: got[i][0] for i in texts} == {i: _plain_fingerprint(t) for i, t in texts.items()}
+
+
 def test_fingerprints_follow_order_and_edits(spark):
     rng = random.Random(5)
     words = [f"w{rng.randrange(300)}" for _ in range(600)]
