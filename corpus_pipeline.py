@@ -17,11 +17,14 @@ from shiftwatch.llm.quality import fit_quality, score_quality
 from shiftwatch.llm.queries import GOOD_FROM
 from shiftwatch.llm.scratch import Scratch
 
+#: A name that no table of documents has; columns of the user's own stay as they are.
+SCORE = "_corpus_pipeline_quality"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = fit_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return score_quality(docs, model).where(F.col("quality_score") >= GOOD_FROM).drop("quality_score")
+    return score_quality(docs, model, score_col=SCORE).where(F.col(SCORE) >= GOOD_FROM).drop(SCORE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
