@@ -1,13 +1,14 @@
 """Import of the three logs from CSV files into typed tables.
 
-Columns are found by header name, so their order in a file does not matter.  Each
-file is parsed once; typed rows, broken records and counts come from the parsed table.
+Columns are found by header name, so their order does not matter and may differ from file
+to file.  Each file is parsed once; typed rows, broken records and counts come from the parsed table.
 Large files are parsed in parts by several tasks, unless a field holds a line break.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
@@ -20,21 +21,38 @@ LOGS = {"shift_log": SHIFT_LOG, "booking_log": BOOKING_LOG, "cancel_log": CANCEL
 HEADERS = {"start_ts": "start", "shift_hours": "time"}
 BROKEN = "_broken_record"
 TIMESTAMP = r"^\s*\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?\s*$"
-NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$|^\s*(NaN|[+-]?Inf(inity)?)\s*$"
 
 
-def has_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether a quoted field may go on in the next line: some line has an odd number of quotes."""
+def _layouts(spark: SparkSession, path: str) -> list[tuple[list[str], bool]]:
+    """Files that share a header, and whether a quoted field in them may go on in the next line.
+
+    It may if some line has an odd number of quotes.
+    """
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    first = F.first(F.when(F.col("_metadata.file_block_start") == 0, F.col("value")), ignorenulls=True)
+    files = (
+        spark.read.text(path)
+        .groupBy(F.col("_metadata.file_path").alias("file"))
+        .agg(first.alias("header"), F.max(quotes % 2 == 1).alias("breaks"))
+    )
+    found = files.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"), F.max("breaks").alias("breaks"))
+    return [([unquote(f) for f in r["files"]], r["breaks"]) for r in found.orderBy("header").collect()]
 
 
 def parse_csv(spark: SparkSession, path: str) -> DataFrame:
-    """All fields of a CSV file or folder as text; the raw text of records of another length in ``BROKEN``."""
-    reader = spark.read.options(header=True, multiLine=has_line_breaks(spark, path), quote='"', escape='"')
-    names = reader.csv(path).columns
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in [*names, BROKEN]])
-    return reader.schema(schema).option("columnNameOfCorruptRecord", BROKEN).csv(path)
+    """All fields of a CSV file or folder as text; the raw text of records of another length in ``BROKEN``.
+
+    A column that only some files have is NULL in the others.
+    """
+    parts = []
+    for files, breaks in _layouts(spark, path):
+        reader = spark.read.options(header=True, multiLine=breaks, quote='"', escape='"')
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in [*reader.csv(files[0]).columns, BROKEN]])
+        parts.append(reader.schema(schema).option("columnNameOfCorruptRecord", BROKEN).csv(files))
+    if not parts:
+        raise ValueError(f"no CSV records in {path}")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def _typed(text: Column, kind: T.DataType) -> Column:

@@ -29,6 +29,24 @@ def test_csv_import_types_values_and_keeps_broken_records(spark):
     assert counts == {"action_id": 0, "shift_id": 0, "worker_id": 0, "created_at": 1, "lead_time": 1}
 
 
+def test_files_with_other_column_orders_and_special_numbers(spark):
+    folder = tempfile.mkdtemp(prefix="csv files-")
+    files = {
+        "a.csv": "action_id,shift_id,worker_id,created_at,lead_time\nA1,S1,W1,2023-05-01 07:00:00,NaN\nA2,S2,W2,,-Infinity\n",
+        "b.csv": "lead_time,worker_id,action_id,created_at,shift_id\n1.5,W3,A3,,S3\n",
+        "c.csv": "worker_id,action_id,created_at,shift_id\nW4,A4,,S4\n",
+    }
+    os.mkdir(os.path.join(folder, "in"))
+    for name, text in files.items():
+        with open(os.path.join(folder, "in", name), "w") as f:
+            f.write(text)
+    rows = import_csv_logs(spark, {"booking_log": f"{folder}/in"}, f"{folder}/out").collect()
+    got = {r.action_id: (r.shift_id, r.worker_id, str(r.lead_time)) for r in rows}
+    assert got == {
+        "A1": ("S1", "W1", "nan"), "A2": ("S2", "W2", "-inf"), "A3": ("S3", "W3", "1.5"), "A4": ("S4", "W4", "None"),
+    }
+
+
 def test_large_csv_file_is_parsed_by_several_tasks(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "bookings.csv")
     with open(path, "w") as f:
