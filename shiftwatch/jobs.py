@@ -20,6 +20,7 @@ from shiftwatch.plans import facilities as PF
 from shiftwatch.plans import models as PM
 from shiftwatch.plans import profiles as PP
 from shiftwatch.plans import quality as PQ
+from shiftwatch.plans import ranges as PR
 from shiftwatch.plans import schedules as PD
 from shiftwatch.plans import shifts as PS
 from shiftwatch.plans import state as PT
@@ -195,6 +196,11 @@ def booking_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return PE.booking_survival_curve(t.bookings, t.cancels)
 
 
+def cancel_rate_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _logs(spark, data_dir)
+    return PR.cancel_rate_ranges(t.bookings, t.cancels)
+
+
 def worker_overlapping_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _logs(spark, data_dir)
     return PD.worker_overlapping_bookings(t.shifts, t.bookings, t.cancels)
