@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +41,24 @@ def build_session(app_name: str = "shiftwatch", master: str | None = None, parti
     )
 
 
+@contextmanager
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, on disk, whatever the session's setting.
+
+    A stream takes its settings when it starts; the session's own is put back afterwards.
+    """
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def dataset_tag(data_dir: str) -> str:
     """Short stable name for an input folder, so outputs of different inputs never mix."""
     path = os.path.abspath(data_dir) if "://" not in data_dir else data_dir

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shiftwatch.functions import buckets as B
 from shiftwatch.functions.flags import is_incident, is_late, is_ncns
 from shiftwatch.operators.distribution import with_share
-from shiftwatch.operators.versions import latest_version
+from shiftwatch.session import disk_backed_state
 from shiftwatch.sources.schemas import SHIFT_LOG
 from shiftwatch.streaming import sinks
 from shiftwatch.streaming.sources import read_log_stream
@@ -40,7 +40,8 @@ def _start(
     writer = frame.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    with disk_backed_state(frame.sparkSession):
+        return writer.start()
 
 
 # Booking lead-time histogram
@@ -230,10 +231,4 @@ def read_shift_state(spark: SparkSession, output: str) -> DataFrame:
     return sinks.read_changelog(spark, output, ["shift_id"])
 
 
-def batch_shift_state(shifts: DataFrame) -> DataFrame:
-    """The same table computed in one batch, for reconciliation."""
-    order = [F.col("updated_at").isNotNull(), F.col("updated_at")]
-    return latest_version(shifts, "shift_id", order, SHIFT_LOG.fieldNames())
-
-
 __all__ = [n for n in dir() if n.startswith(("start_", "read_"))]

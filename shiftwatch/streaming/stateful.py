@@ -33,6 +33,7 @@ from shiftwatch.functions import buckets as B
 from shiftwatch.functions.flags import is_incident, is_late, is_ncns, is_true
 from shiftwatch.functions.rates import MONEY, money, pct
 from shiftwatch.operators.outcomes import keys_present
+from shiftwatch.session import disk_backed_state
 from shiftwatch.streaming import sinks
 from shiftwatch.streaming.sources import read_log_stream
 
@@ -75,7 +76,8 @@ def _start(frame: DataFrame, handler, checkpoint: str, name: str, available_now:
         .queryName(name)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    with disk_backed_state(frame.sparkSession):
+        return writer.start()
 
 
 # Cancellation rates by booking lead time

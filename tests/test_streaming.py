@@ -8,6 +8,7 @@ equal the batch report over the whole table, with nothing lost or counted twice.
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -56,6 +57,8 @@ def _run_in_two_parts(spark, odd, root, name, tables, start, read):
         query = start(spark, *[inputs[t] for t in tables], ckpt, out, max_files=1)
         query.awaitTermination()
         assert query.exception() is None
+    # State is on disk although the tests' session does not ask for it.
+    assert glob.glob(f"{ckpt}/state/**/*.zip", recursive=True)
     return read(spark, out)
 
 
