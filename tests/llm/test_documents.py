@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from shiftwatch.llm.fingerprints import fingerprint, likeness
-from shiftwatch.llm.line_dedup import LineRuns, keys_of_batch, without_repeated_lines
+from shiftwatch.llm.line_dedup import LineRuns, in_file_order, keys_of_batch, without_repeated_lines
 from shiftwatch.llm.mixing import mix_sources, mixing_plan
 from shiftwatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from shiftwatch.llm.packing import pack_documents
@@ -105,7 +105,7 @@ def test_lines_of_earlier_batches_go_after_merged_levels(spark):
     runs.drop()
 
 
-def test_runs_are_joined_without_a_shuffle(spark):
+def test_runs_are_joined_without_shuffling_or_sorting_them(spark):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
@@ -113,8 +113,10 @@ def test_runs_are_joined_without_a_shuffle(spark):
         lines = spark.range(1000).selectExpr("id h1", "-id h2", "id % 7 doc_id")
         for _ in range(2):
             runs.add(lines.select("h1", "h2", F.col("doc_id").alias("first")))
-        plan = keys_of_batch(lines.repartition(5), runs)._jdf.queryExecution().executedPlan().toString()
+        with in_file_order(spark):
+            plan = keys_of_batch(lines.repartition(5), runs)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("SortMergeJoin") == 2 and plan.count("Exchange hashpartitioning") == 1
+        assert plan.count(" Sort [") == 1  # the batch's own keys
         runs.drop()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
