@@ -2,9 +2,9 @@
 
 The keys of all lines seen so far lie in runs: tables bucketed and sorted by key
 hash, as in a log-structured merge tree.  Each new batch of documents is reduced to
-one row per key, merge-joined with the runs and written as a run of its own.  The runs,
-which outgrow any batch, are neither shuffled nor sorted for a join: each bucket is one
-sorted file, and only the batch's own keys are put in that order.  When a level holds
+one row per key, merge-joined with the runs and written as a run of its own.  Each join
+shuffles and sorts the runs again: reading their buckets in place took more memory than
+an executor may have.  When a level holds
 ``FANOUT`` runs they are merged into one run of the next level, so a batch meets few
 runs however long the history is.
 
@@ -14,8 +14,6 @@ Only DataFrame expressions are used.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -55,8 +53,8 @@ class LineRuns:
     def _write(self, run: DataFrame, level: int) -> None:
         table = f"{self.name}_{uuid.uuid4().hex}"
         # One task per bucket: otherwise every task writes a file into each bucket.
-        dealt = run.repartition(self.buckets, "h1", "h2")
-        dealt.write.format("parquet").bucketBy(self.buckets, "h1", "h2").sortBy("h1", "h2").saveAsTable(table)
+        dealt = run.repartition(self.buckets, "h1")
+        dealt.write.format("parquet").bucketBy(self.buckets, "h1").sortBy("h1", "h2").saveAsTable(table)
         while len(self.levels) <= level:
             self.levels.append([])
         self.levels[level].append(table)
@@ -79,18 +77,6 @@ class LineRuns:
         self.levels = [[]]
 
 
-@contextmanager
-def in_file_order(spark: SparkSession) -> Iterator[None]:
-    """Queries run within take a bucket that is one file as sorted, the way it was written."""
-    setting = "spark.sql.legacy.bucketedTableScan.outputOrdering"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def keys_of_batch(lines: DataFrame, runs: LineRuns) -> DataFrame:
     """One row per key of a batch: its first and last document, and whether no run holds it yet."""
     known = lines.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -107,8 +93,7 @@ def _repeated_keys(lines: DataFrame, runs: LineRuns, scratch: Scratch) -> DataFr
 
     Adds the batch's run.
     """
-    with in_file_order(runs.spark):
-        known = scratch.save(keys_of_batch(lines, runs), "keys")
+    known = scratch.save(keys_of_batch(lines, runs), "keys")
     runs.add(known.where("is_new").select("h1", "h2", "first"))
     return known.where("NOT is_new OR first < last").select(
         "h1", "h2", F.when(F.col("is_new"), F.col("first")).alias("keeper")
