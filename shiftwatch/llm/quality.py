@@ -152,6 +152,8 @@ def fit_quality(
     good = rows["good"].to_numpy().astype(bool)
     share = np.where(good, n_good / max(1, good.sum()), n_other / max(1, (~good).sum())) / n_rows
     features = np.frombuffer(b"".join(f.as_buffer() for f in rows["features"]), np.float32).reshape(-1, FEATURES)
+    # Copied out: the driver need not hold the fetched rows as well while it fits.
+    del rows
     return fit_positive_unlabelled(features, good, share, n_good / n_known)
 
 
