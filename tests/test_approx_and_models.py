@@ -76,6 +76,25 @@ def test_late_cancel_risk_beats_chance_on_held_out_bookings(logs):
     assert 0.0 <= stats[1] <= stats[2] <= 1.0
 
 
+def test_training_passes_take_few_tasks_on_small_logs(spark, logs):
+    """Every task of every pass reports to the driver, so small logs must not train in a task per shuffle partition."""
+    setting, tracker = "spark.sql.shuffle.partitions", spark.sparkContext.statusTracker()
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "40")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.sparkContext.setJobGroup("few-tasks", "late cancel training")
+    try:
+        PM.fit_late_cancel_risk(logs.bookings, logs.cancels, logs.shifts)
+        jobs_run = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("few-tasks")]
+        stages = [tracker.getStageInfo(s) for j in jobs_run if j for s in j.stageIds]
+        wide = [s for s in stages if s and s.numTasks >= 40 and "treeAggregate" in s.name]
+        assert any(s and "treeAggregate" in s.name for s in stages) and not wide
+    finally:
+        spark.conf.set(setting, before)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_worker_segments_cover_all_booking_workers(logs):
     seg = PM.worker_reliability_segments(logs.bookings, logs.cancels).collect()
     booked = logs.bookings.where(F.col("shift_id").isNotNull()).select("worker_id").distinct().count()
