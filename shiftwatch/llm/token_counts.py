@@ -2,9 +2,10 @@
 
 A pre-token's most probable segmentation is found by a forward pass: the best score of
 each prefix follows from those of shorter prefixes.  Prefixes recur, so the distinct
-pre-tokens form a trie, walked depth first: each prefix is scored once for all words
-under it, and only the path to the current node is held.  The count at each word's end
-is kept and serves every occurrence.
+pre-tokens form a trie, and each prefix is scored once for all words under it.  The trie
+is walked level by level, all prefixes of a length at once; the few very long words are
+walked depth first, holding only the path to the current node.  The count at each word's
+end is kept and serves every occurrence.
 
 Piece probabilities are fitted to the documents by Viterbi training: all start equal,
 and each round counts the pieces in the best segmentations of the corpus's distinct words.
@@ -18,6 +19,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F
@@ -28,6 +30,44 @@ from shiftwatch.llm.scratch import Scratch
 START = "▁"
 KEPT_WORDS = 500_000
 ROUNDS = 4
+LONG_WORD = 100
+WORDS_AT_ONCE = 50_000
+CODE_POINTS = 0x110000
+
+
+class Tails:
+    """The beginnings of pieces, of which a text's longest tail among them tells all pieces it ends with.
+
+    ``pieces[t, n - 1]`` is the piece of ``n`` characters that ends tail ``t``, or -1.  Tail 0 is empty.
+    """
+
+    def __init__(self, pieces: tuple[str, ...]):
+        tails = sorted({piece[:i] for piece in pieces for i in range(len(piece) + 1)} | {""})
+        place = {tail: i for i, tail in enumerate(tails)}
+        number = {piece: i for i, piece in enumerate(pieces)}
+        self.pieces = np.full((len(tails), max(map(len, pieces), default=1)), -1)
+        self.shorter = np.zeros(len(tails), np.int64)
+        for i, tail in enumerate(tails[1:], 1):
+            self.shorter[i] = next(place[tail[k:]] for k in range(1, len(tail) + 1) if tail[k:] in place)
+            for n in range(1, len(tail) + 1):
+                self.pieces[i, n - 1] = number.get(tail[-n:], -1)
+        steps = sorted((place[tail[:-1]] * CODE_POINTS + ord(tail[-1]), i) for i, tail in enumerate(tails) if tail)
+        self.steps, self.reached = np.array(steps or [(-1, 0)]).T.copy()
+
+    def after(self, tails: np.ndarray, chars: np.ndarray) -> np.ndarray:
+        """The longest tails once each text has got one more character."""
+        reached, left = np.zeros(len(tails), np.int64), np.arange(len(tails))
+        while left.size:
+            steps = tails * CODE_POINTS + chars[left]
+            at = np.minimum(np.searchsorted(self.steps, steps), len(self.steps) - 1)
+            known = self.steps[at] == steps
+            reached[left[known]] = self.reached[at[known]]
+            again = ~known & (tails > 0)
+            left, tails = left[again], self.shorter[tails[again]]
+        return reached
+
+
+known_tails = lru_cache(maxsize=1)(Tails)
 
 
 class UnigramCounter(dict):
@@ -37,9 +77,51 @@ class UnigramCounter(dict):
         self.scores = scores
         self.byte_score = byte_score
         self.endings = {piece[i:] for piece in scores for i in range(len(piece))}
+        self.pieces = tuple(scores)
+        self.piece_scores = np.array(list(scores.values()), float)
+        self.tails = known_tails(self.pieces)
+
+    def walk(self, words: list[str]) -> tuple[np.ndarray, ...]:
+        """Segment sorted, distinct ``words`` in one walk over their trie, level by level.
+
+        Gives each word's node and, for each node, the number of tokens, the last piece (-1:
+        bytes), the node where it starts, and the first node of each level.
+        """
+        lengths = np.array([len(word) + 1 for word in words])
+        text = "".join(START + word for word in words)
+        chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        begins = np.cumsum(lengths) - lengths
+        best, tails = np.zeros(len(chars) + 1), np.zeros(len(chars) + 1, np.int64)
+        count, last, origin = np.zeros_like(tails), np.full_like(tails, -1), np.zeros_like(tails)
+        node, alive, levels, size = np.zeros(len(words), np.int64), np.arange(len(words)), [0], 1
+        above = np.zeros((1, self.tails.pieces.shape[1]), np.int64)
+        for depth in range(lengths.max()):
+            alive = alive[lengths[alive] > depth]
+            parent, char = node[alive], chars[begins[alive] + depth]
+            new = np.ones(len(alive), bool)
+            new[1:] = (parent[1:] != parent[:-1]) | (char[1:] != char[:-1])
+            node[alive] = size - 1 + np.cumsum(new)
+            parent, char = parent[new], char[new]
+            above = np.column_stack([parent, above[parent - levels[-1], :-1]])
+            levels.append(size)
+            here = slice(size, size := size + len(parent))
+            tails[here] = self.tails.after(tails[parent], char)
+            ends = self.tails.pieces[tails[here]]
+            n_bytes = 1 + (char > 0x7F) + (char > 0x7FF) + (char > 0xFFFF)
+            top, tokens = best[parent] + n_bytes * self.byte_score, count[parent] + n_bytes
+            piece, start = ends[:, 0].copy(), parent.copy()
+            for n in range(ends.shape[1]):
+                at = np.flatnonzero(ends[:, n] >= 0)
+                score, fewer = self.piece_scores[ends[at, n]] + best[above[at, n]], count[above[at, n]] + 1
+                better = (score > top[at]) | (score == top[at]) & (fewer < tokens[at])
+                at = at[better]
+                top[at], tokens[at] = score[better], fewer[better]
+                piece[at], start[at] = ends[at, n], above[at, n]
+            best[here], count[here], last[here], origin[here] = top, tokens, piece, start
+        return node, count[:size], last[:size], origin[:size], np.array(levels + [size])
 
     def split(self, words: Iterable[str]) -> Iterator[tuple[str, int, list[int]]]:
-        """Segment distinct ``words`` in one walk over their trie.
+        """Segment distinct ``words`` in one walk over their trie, depth first.
 
         Gives each word, its number of tokens and, for each of its prefixes, where the
         last token starts; that list is valid until the next word.
@@ -71,13 +153,27 @@ class UnigramCounter(dict):
 
     def learn(self, words: Iterable[str]) -> None:
         """Count the tokens of distinct ``words``."""
-        for word, tokens, _ in self.split(words):
+        short, long = _by_length(words)
+        for some in _in_parts(short):
+            node, count, *_ = self.walk(some)
+            self.update(zip(some, count[node].tolist()))
+        for word, tokens, _ in self.split(long):
             self[word] = tokens
 
     def uses(self, words: dict[str, int]) -> Counter[str]:
         """How often each piece is used in texts that hold each of ``words`` so many times."""
         used: Counter[str] = Counter()
-        for word, _, last in self.split(words):
+        short, long = _by_length(words)
+        for some in _in_parts(short):
+            node, _, last, origin, levels = self.walk(some)
+            times = np.zeros(len(last), np.int64)
+            times[node] = [words[word] for word in some]
+            for first, end in zip(levels[-2:0:-1], levels[:1:-1]):
+                np.add.at(times, origin[first:end], times[first:end])
+            total = np.zeros(len(self.pieces), np.int64)
+            np.add.at(total, last[last >= 0], times[last >= 0])
+            used.update({self.pieces[i]: int(total[i]) for i in np.flatnonzero(total)})
+        for word, _, last in self.split(long):
             text, end = START + word, len(word) + 1
             while end:
                 piece = text[last[end] : end]
@@ -96,6 +192,16 @@ class UnigramCounter(dict):
             yield len(words), sum(map(self.__getitem__, words))
 
 
+def _by_length(words: Iterable[str]) -> tuple[list[str], list[str]]:
+    """Short words, sorted, and long ones."""
+    ordered = sorted(words)
+    return [w for w in ordered if len(w) <= LONG_WORD], [w for w in ordered if len(w) > LONG_WORD]
+
+
+def _in_parts(words: list[str]) -> Iterator[list[str]]:
+    return (words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE))
+
+
 @lru_cache(maxsize=1)
 def unigram_counter(uses: tuple[tuple[str, int], ...]) -> UnigramCounter:
     """The counter of a vocabulary whose pieces were used so many times.

@@ -266,6 +266,22 @@ def test_token_counts_equal_a_full_search(docs, empty):
     assert token_counts(empty).count() == 0
 
 
+def test_words_are_segmented_alike_level_by_level_and_depth_first():
+    rng = random.Random(5)
+    pieces = {"".join(rng.choices("▁abcé日", k=rng.randint(1, 5))): rng.choice([-2.0, -3.0, -4.5]) for _ in range(90)}
+    counter = UnigramCounter(pieces, -6.0)
+    words = sorted({"".join(rng.choices("abcé日𝒳", k=rng.randint(1, 12))) for _ in range(500)})
+    node, count, last, origin, _ = counter.walk(words)
+    for word, at, (_, tokens, cuts) in zip(words, node, counter.split(words), strict=True):
+        assert count[at] == tokens
+        text, end = "▁" + word, len(word) + 1
+        while end:
+            piece = text[cuts[end] : end]
+            assert (counter.pieces[last[at]] if last[at] >= 0 else None) == (piece if piece in pieces else None)
+            at, end = origin[at], cuts[end]
+        assert at == 0
+
+
 def test_piece_probabilities_come_from_the_documents(spark):
     texts = spark.createDataFrame([("e e e ab",), ("e ab abé",), (None,)], "text string").repartition(2)
     uses = dict(fit_pieces(texts, ["▁ab", "▁", "a", "b", "e", "zz"]))
