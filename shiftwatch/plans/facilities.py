@@ -103,10 +103,16 @@ def facility_scorecard(shifts: DataFrame, cancels: DataFrame, min_score: int = M
     """Per shift facility with no-shows plus late cancels of at least ``min_score`` (a late no-show counts twice)."""
     base = shifts.select("shift_id", "facility_id", shift_value().alias("_value"))
     attached = O.attach_cancel_counts(base, cancels, ("shift_id",))
-    per_facility = attached.groupBy("facility_id").agg(
-        F.count_distinct("shift_id").alias("total_shifts"),
-        F.sum(F.col("_value") * F.col(O.ROWS)).cast(MONEY).alias("_gmv"),
-        F.count_distinct(F.when(F.col(O.CANCELS) > 0, F.col("shift_id"))).alias("cancellations"),
+    # One row per shift first: it reuses the join's partitioning, and distinct counts become plain ones.
+    per_shift = attached.groupBy("facility_id", "shift_id").agg(
+        F.sum(F.col("_value") * F.col(O.ROWS)).alias("_gmv"),
+        F.max(O.CANCELS).alias(O.CANCELS),
+        *[F.sum(c).alias(c) for c in (O.NCNS, O.LATE)],
+    )
+    per_facility = per_shift.groupBy("facility_id").agg(
+        F.count("shift_id").alias("total_shifts"),
+        F.sum("_gmv").cast(MONEY).alias("_gmv"),
+        F.count_if((F.col(O.CANCELS) > 0) & F.col("shift_id").isNotNull()).alias("cancellations"),
         F.sum(O.NCNS).alias("ncns_count"),
         F.sum(O.LATE).alias("late_cancel_count"),
     )
@@ -170,7 +176,11 @@ def facility_month_activity(shifts: DataFrame, cancels: DataFrame, min_incidents
     month (a window per facility over its months, a handful of rows); it is
     NULL in the last month present in the shift log.
     """
-    months = facility_months(shifts, cancels)
+    return month_activity_of(facility_months(shifts, cancels), shifts, min_incidents)
+
+
+def month_activity_of(months: DataFrame, shifts: DataFrame, min_incidents: int = MIN_INCIDENTS) -> DataFrame:
+    """The same report from ``facility_months``."""
     last_month = shifts.agg(F.max(F.trunc(F.to_date("start_ts"), "month"))).scalar()
     next_active = F.lead("month").over(Window.partitionBy("facility_id").orderBy("month"))
     churned = F.when(F.col("month") == last_month, F.lit(None).cast("boolean")).otherwise(
@@ -210,7 +220,12 @@ def facility_incident_trend(shifts: DataFrame, cancels: DataFrame) -> DataFrame:
     month, so a window partition stays small whatever the facility's volume.
     In the log's first month there is nothing to compare with: the comparison is NULL.
     """
-    months = facility_months(shifts, cancels).withColumn("_m", F.year("month") * 12 + F.month("month"))
+    return incident_trend_of(facility_months(shifts, cancels), shifts)
+
+
+def incident_trend_of(months: DataFrame, shifts: DataFrame) -> DataFrame:
+    """The same report from ``facility_months``."""
+    months = months.withColumn("_m", F.year("month") * 12 + F.month("month"))
     by_month = Window.partitionBy("facility_id").orderBy("_m")
     start = shifts.agg(F.min(F.trunc(F.to_date("start_ts"), "month"))).scalar()
     before = F.coalesce(F.sum("incidents").over(by_month.rangeBetween(-1, -1)), F.lit(0))

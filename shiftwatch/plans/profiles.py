@@ -9,6 +9,8 @@ is about 1.04 / sqrt(2 ** lg_k), 0.8% at the default ``lg_k`` of 14.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,36 +27,50 @@ def _count_true(c: str) -> Column:
     return F.sum(F.when(is_true(c), F.lit(1)).otherwise(F.lit(0))).cast("long")
 
 
-def _distinct(c: str, approx: bool) -> Column:
+def _profile(df: DataFrame, totals: Sequence[Column], distinct: Mapping[str, str], approx: bool) -> DataFrame:
+    """One row: ``totals`` of ``df``, and the number of values of each column that ``distinct`` names.
+
+    Exact counts take each column on its own: counting several at once would shuffle every row once per column.
+    """
     if approx:
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), SKETCH_LG_K))
-        return F.coalesce(estimate, F.lit(0)).cast("long")
-    return F.count_distinct(c)
+        estimates = {
+            name: F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), SKETCH_LG_K)) for name, c in distinct.items()
+        }
+        return df.agg(*totals, *[F.coalesce(e, F.lit(0)).cast("long").alias(name) for name, e in estimates.items()])
+    counts = {name: df.select(c).distinct().agg(F.count(c)).scalar() for name, c in distinct.items()}
+    return df.agg(*totals).withColumns(counts)
 
 
 def shift_profile(shifts: DataFrame, approx: bool = False) -> DataFrame:
     """One row: rows, distinct shifts, workers and facilities, start range, verified and deleted rows."""
-    return shifts.agg(
+    totals = [
         F.count(F.lit(1)).alias("total_shifts"),
-        _distinct("shift_id", approx).alias("unique_shifts"),
-        _distinct("worker_id", approx).alias("unique_hcps"),
-        _distinct("facility_id", approx).alias("unique_facilities"),
         F.min("start_ts").alias("earliest_shift"),
         F.max("start_ts").alias("latest_shift"),
         _count_true("verified").alias("verified_shifts"),
         _count_true("deleted").alias("deleted_shifts"),
+    ]
+    distinct = {"unique_shifts": "shift_id", "unique_hcps": "worker_id", "unique_facilities": "facility_id"}
+    return _profile(shifts, totals, distinct, approx).select(
+        "total_shifts",
+        *distinct,
+        "earliest_shift",
+        "latest_shift",
+        "verified_shifts",
+        "deleted_shifts",
     )
 
 
 def booking_profile(bookings: DataFrame, approx: bool = False) -> DataFrame:
     """One row: rows, distinct events, shifts and workers, and the booking time range."""
-    return bookings.agg(
+    totals = [
         F.count(F.lit(1)).alias("total_bookings"),
-        _distinct("action_id", approx).alias("unique_actions"),
-        _distinct("shift_id", approx).alias("unique_shifts_booked"),
-        _distinct("worker_id", approx).alias("unique_hcps_booking"),
         F.min("created_at").alias("earliest_booking"),
         F.max("created_at").alias("latest_booking"),
+    ]
+    distinct = {"unique_actions": "action_id", "unique_shifts_booked": "shift_id", "unique_hcps_booking": "worker_id"}
+    return _profile(bookings, totals, distinct, approx).select(
+        "total_bookings", *distinct, "earliest_booking", "latest_booking"
     )
 
 

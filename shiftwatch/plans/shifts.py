@@ -125,24 +125,37 @@ def rates_by_weekday_and_hour(assigned: DataFrame) -> DataFrame:
     return out.orderBy(F.asc_nulls_first("_o"), F.asc_nulls_first("start_hour")).drop("_o")
 
 
-def _health_aggregates() -> list[Column]:
+def _health_totals(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The health report's totals per ``keys``.
+
+    One row per shift comes first: it reuses the partitioning by shift, and distinct counts become plain ones.
+    """
     rows = F.col(O.ROWS)
     value = F.col("_value")
     assigned = F.col("worker_id").isNotNull()
     verified = is_true("verified")
     zero = F.lit(0)
-    return [
-        F.count_distinct("shift_id").alias("total_shifts_posted"),
-        F.sum(F.when(assigned, rows).otherwise(zero)).alias("shifts_assigned"),
-        F.sum(F.when(verified, rows).otherwise(zero)).alias("shifts_completed"),
-        F.count_distinct(F.when(F.col(O.CANCELS) > 0, F.col("shift_id"))).alias("shifts_canceled"),
-        F.sum(O.NCNS).alias("ncns_count"),
-        F.sum(O.LATE).alias("late_cancels"),
-        F.sum(O.INCIDENTS).alias("_problematic"),
-        F.sum(value * rows).cast(MONEY).alias("_total_gsv"),
-        F.sum(F.when(verified, value * rows)).cast(MONEY).alias("_completed_gsv"),
-        F.sum(F.when(F.col(O.CANCELS) > 0, value * F.col(O.CANCELS))).cast(MONEY).alias("_canceled_gsv"),
-    ]
+    sums = {
+        "shifts_assigned": F.when(assigned, rows).otherwise(zero),
+        "shifts_completed": F.when(verified, rows).otherwise(zero),
+        "ncns_count": F.col(O.NCNS),
+        "late_cancels": F.col(O.LATE),
+        "_problematic": F.col(O.INCIDENTS),
+    }
+    amounts = {
+        "_total_gsv": value * rows,
+        "_completed_gsv": F.when(verified, value * rows),
+        "_canceled_gsv": F.when(F.col(O.CANCELS) > 0, value * F.col(O.CANCELS)),
+    }
+    per_shift = outcomes.groupBy(*keys, "shift_id").agg(
+        F.max(O.CANCELS).alias(O.CANCELS), *[F.sum(c).alias(name) for name, c in (sums | amounts).items()]
+    )
+    return per_shift.groupBy(*keys).agg(
+        F.count("shift_id").alias("total_shifts_posted"),
+        F.count_if((F.col(O.CANCELS) > 0) & F.col("shift_id").isNotNull()).alias("shifts_canceled"),
+        *[F.sum(name).alias(name) for name in sums],
+        *[F.sum(name).cast(MONEY).alias(name) for name in amounts],
+    )
 
 
 def _health_columns(keys: Sequence[str]) -> list[Column]:
@@ -204,12 +217,10 @@ def monthly_marketplace_health(shifts: DataFrame, cancels: DataFrame) -> DataFra
 
 def health_of(rows: DataFrame) -> DataFrame:
     """The one-row health summary of shift rows carrying their cancel counts and ``_value``."""
-    return rows.agg(*_health_aggregates()).select(*_health_columns([]))
+    return _health_totals(rows, []).select(*_health_columns([]))
 
 
 def monthly_health_of(rows: DataFrame) -> DataFrame:
     """The health summary per calendar month of shift start of such rows."""
     rows = rows.withColumn("month", F.trunc(F.to_date("start_ts"), "month"))
-    return rows.groupBy("month").agg(*_health_aggregates()).select(*_health_columns(["month"])).orderBy(
-        F.asc_nulls_first("month")
-    )
+    return _health_totals(rows, ["month"]).select(*_health_columns(["month"])).orderBy(F.asc_nulls_first("month"))

@@ -47,18 +47,24 @@ def latest_path(spark: SparkSession, path: str) -> str | None:
     return f"{path.rstrip('/')}/{versions[-1]}" if versions else None
 
 
+def input_files(spark: SparkSession, df: DataFrame) -> list[tuple[str, int, int]]:
+    """Path, size and modification time of every file behind ``df``, listed folder by folder."""
+    files = {unquote(f) for f in df.inputFiles()}
+    names = {f.rpartition("/")[2] for f in files}
+    listed = []
+    for folder in sorted({f.rpartition("/")[0] for f in files}):
+        p, fs = _fs(spark, folder)
+        found = [(s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p)]
+        listed += [f for f in sorted(found) if f[0].rpartition("/")[2] in names]
+    return listed
+
+
 def input_fingerprint(spark: SparkSession, *frames: DataFrame, extra: str = "") -> str:
-    """Fingerprint of the files behind ``frames`` (path, size and modification time), listed folder by folder."""
+    """Fingerprint of the files behind ``frames`` (path, size and modification time)."""
     h = hashlib.sha1(extra.encode("utf-8"))
     for df in frames:
-        files = {unquote(f) for f in df.inputFiles()}
-        names = {f.rpartition("/")[2] for f in files}
-        for folder in sorted({f.rpartition("/")[0] for f in files}):
-            p, fs = _fs(spark, folder)
-            found = [(s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p)]
-            for path, size, changed in sorted(found):
-                if path.rpartition("/")[2] in names:
-                    h.update(f"{path}|{size}|{changed}\n".encode("utf-8"))
+        for path, size, changed in input_files(spark, df):
+            h.update(f"{path}|{size}|{changed}\n".encode("utf-8"))
     return h.hexdigest()[:16]
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from shiftwatch.functions import buckets as B
 from shiftwatch.operators.prefix import count_earlier
 
@@ -53,6 +55,16 @@ def test_count_earlier_matches_brute_force(spark):
     assert sorted((r["pid"], r["n"]) for r in got) == _brute(points, events)
 
 
+@pytest.mark.parametrize("hot_rows", [1, 100])
+def test_count_earlier_splits_hot_keys_by_day(spark, hot_rows):
+    """Split by day are all keys at one row, and only the hot one at a hundred."""
+    points, events = _rows(7)
+    p = spark.createDataFrame(points, "pid long, key string, ts timestamp")
+    e = spark.createDataFrame(events, "key string, t timestamp")
+    got = count_earlier(p, e, "key", "ts", "t", "n", hot_rows).select("pid", "n").collect()
+    assert sorted((r["pid"], r["n"]) for r in got) == _brute(points, events)
+
+
 def test_count_earlier_keeps_every_point(spark):
     points, events = _rows(5)
     p = spark.createDataFrame(points, "pid long, key string, ts timestamp")
